@@ -290,3 +290,65 @@ def check_control_count(rows: DataFrame, declared: int, fail: bool = True) -> Da
 def read_control_count(spark: SparkSession, path: str) -> int:
     """The declared row count of a control file: one line holding the number of rows sent."""
     return int(spark.read.text(path).first()[0].strip())
+
+
+# The same results stated in DuckDB SQL over the tables (used by the tests).
+
+MOVIE_STATS_SQL = """
+WITH r AS (SELECT movie_id, avg(rating) AS a FROM ratings GROUP BY movie_id HAVING avg(rating) IS NOT NULL),
+t AS (SELECT movie_id, tag, count(*) AS c FROM movie_tags WHERE tag IS NOT NULL GROUP BY movie_id, tag)
+SELECT m.movie_id AS movieid, m.title AS movie_name,
+       CAST(floor(r.a * 100 + 0.5 + 1e-9) / 100 AS DECIMAL(4,2)) AS avg_rating,
+       t.tag AS hash_tag, CAST(t.c AS INTEGER) AS hash_tag_cnt
+FROM r JOIN t USING (movie_id) JOIN movies m USING (movie_id)
+"""
+
+MOVIE_TOP_TAGS_SQL = """
+WITH r AS (SELECT movie_id, avg(rating) AS avg_rating FROM ratings GROUP BY movie_id HAVING avg(rating) IS NOT NULL),
+t AS (SELECT movie_id, tag, count(*) AS cnt FROM movie_tags WHERE tag IS NOT NULL GROUP BY movie_id, tag),
+top AS (SELECT movie_id, max(cnt) AS cnt FROM t GROUP BY movie_id)
+SELECT m.movie_id, m.title, r.avg_rating, t.tag, t.cnt
+FROM movies m JOIN r USING (movie_id) JOIN t USING (movie_id) JOIN top USING (movie_id, cnt)
+"""
+
+MOVIE_TAG_USES_SQL = "SELECT movie_id, tag, count(*) AS n FROM movie_tags GROUP BY movie_id, tag"
+
+MOVIE_AVG_RATING_SQL = """
+SELECT movie_id, count(rating) AS n, sum(rating) AS total,
+       CASE WHEN count(rating) > 0 THEN sum(rating) / count(rating) END AS avg_rating
+FROM ratings GROUP BY movie_id
+"""
+
+DUPLICATE_KEYS_SQL = "SELECT movie_id, count(*) AS cnt FROM movies GROUP BY movie_id HAVING count(*) > 1"
+
+NULL_KEY_COUNTS_SQL = """
+SELECT 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS nulls FROM ratings
+UNION ALL SELECT 'movie_id', count(*) FILTER (WHERE movie_id IS NULL) FROM ratings
+UNION ALL SELECT 'rating', count(*) FILTER (WHERE rating IS NULL) FROM ratings
+UNION ALL SELECT 't_stamp', count(*) FILTER (WHERE t_stamp IS NULL) FROM ratings
+"""
+
+KEY_CONFLICTS_SQL = """
+SELECT 'stage_duplicate' AS kind, movie_id, count(*) AS cnt FROM movie_changes
+WHERE movie_id IS NOT NULL GROUP BY movie_id HAVING count(*) > 1
+UNION ALL
+SELECT 'in_target', m.movie_id, count(*) FROM movies m
+WHERE m.movie_id IN (SELECT movie_id FROM movie_changes WHERE movie_id IS NOT NULL) GROUP BY m.movie_id
+"""
+
+RATINGS_LOAD_WITH_REJECTS_SQL = """
+SELECT DISTINCT r.*, CASE WHEN r.movie_id IN (SELECT movie_id FROM movies) THEN 'good' ELSE 'error' END AS target
+FROM ratings r
+"""
+
+DEFAULT_ORPHAN_MOVIE_IDS_SQL = """
+SELECT user_id, CASE WHEN movie_id IN (SELECT movie_id FROM movies) THEN movie_id ELSE 9999 END AS movie_id,
+       rating, t_stamp
+FROM ratings
+"""
+
+FLATTEN_GENRES_SQL = """
+SELECT movie_id, CAST(generate_subscripts(string_split(genres, '|'), 1) AS INTEGER) AS pos,
+       unnest(string_split(genres, '|')) AS genre
+FROM movies WHERE genres IS NOT NULL
+"""

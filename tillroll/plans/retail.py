@@ -451,3 +451,95 @@ def run_generate_transactions(spark: SparkSession, tables: str, per_product: int
     """Generates ``per_product`` sales per listed product, so the table grows with the catalogue."""
     products = read_table(spark, tables, "products")
     return generate_transactions(products, per_product * products.count(), seed)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the tables (used by the tests)
+# ---------------------------------------------------------------------------
+
+SALES_FACT_SQL = """
+WITH lines AS (
+  SELECT string_split(any_value(line), ',') AS f FROM pos_log GROUP BY log_file, line_no
+), items AS (
+  SELECT TRY_CAST(f[1] AS INTEGER) AS seq_num, f[4] AS product_cd, TRY_CAST(f[5] AS DOUBLE) AS amt,
+         f[8] AS store, TRY_CAST(f[9] AS INTEGER) AS emp_num, TRY_CAST(f[10] AS INTEGER) AS lane,
+         substr(f[11], 1, 10) AS tx_date
+  FROM lines WHERE len(f) = 11 AND f[2] = 'TT'
+), links AS (
+  SELECT f[2] AS code, TRY_CAST(f[1] AS INTEGER) AS seq_num, f[3] AS value, f[4] AS store,
+         TRY_CAST(f[6] AS INTEGER) AS lane, substr(f[7], 1, 10) AS link_date
+  FROM lines WHERE len(f) = 11 AND f[2] IN ('LL', 'PP') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+    AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL AND TRY_CAST(f[6] AS INTEGER) IS NOT NULL
+)
+SELECT CAST(strftime(TRY_STRPTIME(i.tx_date, '%Y-%m-%d'), '%Y%m%d') AS BIGINT) * 100000000000
+         + s.store_id * 1000000 + i.lane * 10000 + i.seq_num AS trans_id,
+       s.store_id, p.product_id, lm.loyalty_member_num AS loyalty_member_id, pr.promo_code_id,
+       e.employee_id AS emp_id, sum(i.amt) AS amount, count(*) AS qty, i.tx_date
+FROM items i
+JOIN stores s ON i.store = s.store_num
+JOIN products p ON i.product_cd = p.product_code
+JOIN employees e ON i.emp_num = e.employee_num
+LEFT JOIN links ll ON ll.code = 'LL' AND ll.store = i.store AND ll.lane = i.lane
+                   AND ll.seq_num = i.seq_num AND ll.link_date = i.tx_date
+LEFT JOIN loyalty_members lm ON ll.value = lm.card_no
+LEFT JOIN links pp ON pp.code = 'PP' AND pp.store = i.store AND pp.lane = i.lane
+                   AND pp.seq_num = i.seq_num AND pp.link_date = i.tx_date
+LEFT JOIN promotions pr ON pp.value = pr.promo_code
+WHERE i.seq_num IS NOT NULL AND i.emp_num IS NOT NULL AND i.lane IS NOT NULL AND i.amt IS NOT NULL
+GROUP BY ALL
+"""
+
+_TRIMMED_RECORDS_SQL = """
+WITH lines AS (
+  SELECT log_file, line_no, any_value(line) AS line,
+         list_transform(string_split(any_value(line), ','), lambda x: trim(x)) AS f
+  FROM pos_log GROUP BY log_file, line_no
+), typed AS (
+  SELECT *, f[2] AS code, len(f) AS n,
+    CASE f[2] WHEN 'TT' THEN f[8] WHEN 'BB' THEN f[6] ELSE f[4] END AS store,
+    TRY_CAST(f[1] AS INTEGER) AS seq_num,
+    TRY_CAST(CASE f[2] WHEN 'TT' THEN f[9] WHEN 'BB' THEN f[7] ELSE f[5] END AS INTEGER) AS emp_num,
+    TRY_CAST(CASE f[2] WHEN 'TT' THEN f[10] WHEN 'BB' THEN f[8] ELSE f[6] END AS INTEGER) AS lane,
+    CASE f[2] WHEN 'TT' THEN f[11] WHEN 'BB' THEN f[9] ELSE f[7] END AS t_text
+  FROM lines
+), checked AS (
+  SELECT *, coalesce(TRY_STRPTIME(t_text, '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(t_text, '%Y-%m-%d %H:%M')) AS t_stmp,
+    CASE WHEN code = 'TT' THEN TRY_CAST(f[3] AS INTEGER) IS NOT NULL AND TRY_CAST(f[7] AS INTEGER) IS NOT NULL
+                          AND TRY_CAST(f[5] AS DOUBLE) IS NOT NULL AND TRY_CAST(f[6] AS DOUBLE) IS NOT NULL
+         WHEN code IN ('CC', 'PS', 'PO') THEN TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+         ELSE TRUE END AS extra_ok
+  FROM typed
+)
+SELECT *, (seq_num IS NOT NULL AND emp_num IS NOT NULL AND lane IS NOT NULL AND t_stmp IS NOT NULL
+           AND extra_ok) AS typed_ok
+FROM checked
+"""
+
+LOG_REJECTS_SQL = f"""
+WITH r AS ({_TRIMMED_RECORDS_SQL})
+SELECT log_file, line_no, line,
+  CASE WHEN trim(line) = '' THEN 'empty'
+       WHEN code IS NULL OR code NOT IN ('TT', 'LL', 'PP', 'BB', 'CC', 'PS', 'PO') THEN 'unknown_code'
+       WHEN n <> 11 THEN 'field_count'
+       ELSE 'bad_value' END AS reason
+FROM r
+WHERE NOT (coalesce(code IN ('TT', 'LL', 'PP', 'BB', 'CC', 'PS', 'PO'), FALSE) AND n = 11 AND typed_ok)
+"""
+
+TRANSACTION_IDS_SQL = f"""
+WITH r AS ({_TRIMMED_RECORDS_SQL}),
+items AS (SELECT * FROM r WHERE code = 'TT' AND n = 11 AND typed_ok)
+SELECT CAST(strftime(i.t_stmp, '%Y%m%d') AS BIGINT) * 100000000000 + s.store_id * 1000000
+         + i.lane * 10000 + i.seq_num AS trans_id,
+       strftime(i.t_stmp, '%Y-%m-%d') AS tx_date, s.store_id, i.lane, i.seq_num, count(*) AS items
+FROM items i JOIN stores s ON i.store = s.store_num
+GROUP BY ALL
+"""
+
+EMPLOYEE_SALES_TOTALS_SQL = f"""
+WITH r AS ({_TRIMMED_RECORDS_SQL}),
+items AS (SELECT emp_num, TRY_CAST(f[5] AS DOUBLE) AS amt FROM r WHERE code = 'TT' AND n = 11 AND typed_ok)
+SELECT e.employee_id, e.employee_name, e.store_num, count(*) AS items, sum(i.amt) AS amount
+FROM items i JOIN employees e ON i.emp_num = e.employee_num
+GROUP BY ALL
+"""
