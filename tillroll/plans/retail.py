@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions import ids
 from ..functions import pos
 from ..operators import tables as table_ops
-from ..session import fresh_table_name
+from ..session import fresh_table_name, work_path
 from ..sources.tables import read_table
 
 FACT_COLUMNS = ["trans_id", "store_id", "product_id", "loyalty_member_id", "promo_code_id",
@@ -34,6 +34,18 @@ SALE_KEY = ["tx_date", "store", "lane", "seq_num"]
 # Parsing for the sales fact
 # ---------------------------------------------------------------------------
 
+def sale_lines(log: DataFrame, trim: bool = False) -> DataFrame:
+    """11-field TT, LL and PP lines with their split fields, one per (log_file, line_no).
+
+    Items, loyalty and promotion lines are all read from this one frame, so the log
+    is scanned, split and de-duplicated once and the three branches share that exchange.
+    """
+    lines = pos.with_fields(log.select("log_file", "line_no", "line"), trim)
+    return (lines.where((F.col("n_fields") == pos.FIELD_COUNT) & F.col("code").isin("TT", "LL", "PP"))
+            .select("log_file", "line_no", "code", "f")
+            .dropDuplicates(["log_file", "line_no"]))
+
+
 def fact_items(log: DataFrame, trim: bool = False, decimal_amount: bool = False) -> DataFrame:
     """Item lines for the fact: 11 fields, code TT, integer seq_num/emp_num/lane, numeric amt.
 
@@ -44,11 +56,9 @@ def fact_items(log: DataFrame, trim: bool = False, decimal_amount: bool = False)
     p = pos.positions("TT")
     amt_text = pos.field(f, p["amt"])
     amt = amt_text.try_cast("decimal(18,2)") if decimal_amount else pos.as_double(amt_text)
-    lines = pos.with_fields(log.select("log_file", "line_no", "line"), trim)
-    return (lines
-            .where((F.col("n_fields") == pos.FIELD_COUNT) & (F.col("code") == "TT"))
-            .select("log_file", "line_no",
-                    pos.as_int(pos.field(f, p["seq_num"])).alias("seq_num"),
+    return (sale_lines(log, trim)
+            .where(F.col("code") == "TT")
+            .select(pos.as_int(pos.field(f, p["seq_num"])).alias("seq_num"),
                     pos.field(f, p["product_cd"]).alias("product_cd"),
                     amt.alias("amt"),
                     pos.field(f, p["store"]).alias("store"),
@@ -56,19 +66,16 @@ def fact_items(log: DataFrame, trim: bool = False, decimal_amount: bool = False)
                     pos.as_int(pos.field(f, p["lane"])).alias("lane"),
                     pos.day_of(pos.field(f, p["t_stmp"])).alias("tx_date"))
             .where(F.col("seq_num").isNotNull() & F.col("emp_num").isNotNull()
-                   & F.col("lane").isNotNull() & F.col("amt").isNotNull())
-            .dropDuplicates(["log_file", "line_no"]))
+                   & F.col("lane").isNotNull() & F.col("amt").isNotNull()))
 
 
 def sale_links(log: DataFrame, code: str, value_name: str, trim: bool = False) -> DataFrame:
     """LL or PP lines reduced to (sale key, value): the loyalty card or promotion code of a sale."""
     f = F.col("f")
     p = pos.positions(code)
-    lines = pos.with_fields(log.select("log_file", "line_no", "line"), trim)
-    return (lines
-            .where((F.col("n_fields") == pos.FIELD_COUNT) & (F.col("code") == code))
-            .select("log_file", "line_no",
-                    pos.as_int(pos.field(f, p["seq_num"])).alias(f"{code}_seq"),
+    return (sale_lines(log, trim)
+            .where(F.col("code") == code)
+            .select(pos.as_int(pos.field(f, p["seq_num"])).alias(f"{code}_seq"),
                     pos.field(f, p["store"]).alias(f"{code}_store"),
                     pos.as_int(pos.field(f, p["emp_num"])).alias(f"{code}_emp"),
                     pos.as_int(pos.field(f, p["lane"])).alias(f"{code}_lane"),
@@ -76,8 +83,7 @@ def sale_links(log: DataFrame, code: str, value_name: str, trim: bool = False) -
                     pos.field(f, 2).alias(value_name))
             .where(F.col(f"{code}_seq").isNotNull() & F.col(f"{code}_emp").isNotNull()
                    & F.col(f"{code}_lane").isNotNull())
-            .dropDuplicates(["log_file", "line_no"])
-            .drop("log_file", "line_no", f"{code}_emp"))
+            .drop(f"{code}_emp"))
 
 
 def _link_condition(items: DataFrame, links: DataFrame, code: str):
@@ -139,15 +145,29 @@ def append_fact(spark: SparkSession, fact: DataFrame, table: str | None = None)
     folders and a very busy day is still split over several tasks.
     """
     name = table or fresh_table_name(spark, "sales_fact")
-    (fact.select(*FACT_COLUMNS).repartitionByRange("tx_date", "trans_id")
+    # An explicit count keeps AQE from merging the ranges into one writing task.
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (fact.select(*FACT_COLUMNS).repartitionByRange(writers, "tx_date", "trans_id")
      .write.mode("append").format("parquet").partitionBy("tx_date").saveAsTable(name))
     return name
 
 
-def publish_fact(spark: SparkSession, fact: DataFrame, table: str | None = None) -> DataFrame:
-    """Checkpoints the fact, appends it to the fact table and returns the checkpointed rows."""
+def append_fact_files(spark: SparkSession, fact: DataFrame, path: str) -> str:
+    """Appends fact rows to a day-partitioned Parquet folder (``tx_date=...`` sub-folders).
+
+    A folder write skips the catalog's partition bookkeeping; register it with
+    ``CREATE TABLE ... USING parquet LOCATION`` and ``recoverPartitions`` when needed.
+    """
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (fact.select(*FACT_COLUMNS).repartitionByRange(writers, "tx_date", "trans_id")
+     .write.mode("append").partitionBy("tx_date").parquet(path))
+    return path
+
+
+def publish_fact(spark: SparkSession, fact: DataFrame, path: str | None = None) -> DataFrame:
+    """Checkpoints the fact, appends it to the day-partitioned fact folder and returns the rows."""
     frozen = fact.checkpoint(eager=True)
-    append_fact(spark, frozen, table)
+    append_fact_files(spark, frozen, path or work_path(spark, "sales_fact"))
     return frozen.select(*FACT_COLUMNS)
 
 
