@@ -40,11 +40,11 @@ def accepted_by_group(df: DataFrame, keys: list[str], score: str, min_each: floa
         F.coalesce(F.bool_or(s < each), F.lit(False)).alias("_low"),
         F.avg(s).alias("_mean"),
         F.count_if(s.isNull()).alias("_nulls"))
-    verdict = (F.when(each.isNull() | avg_min.isNull(), F.lit(None).cast("boolean"))
+    decision = (F.when(each.isNull() | avg_min.isNull(), F.lit(None).cast("boolean"))
                .when(F.col("_low") | F.coalesce(F.col("_mean") < avg_min, F.lit(False)), F.lit(False))
                .when(F.col("_nulls") > 0, F.lit(None).cast("boolean"))
                .otherwise(F.lit(True)))
-    return per_group.select(*keys, verdict.alias("accepted"))
+    return per_group.select(*keys, decision.alias("accepted"))
 
 
 def has_passed(df: DataFrame, keys: list[str], score: str, min_each: str, min_avg: str) -> DataFrame:
