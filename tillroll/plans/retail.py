@@ -7,9 +7,8 @@ joins carry no hints: Spark broadcasts the small ones by measured size and
 falls back to sort-merge joins when a dimension is large.
 
 Item, loyalty and promotion lines of one sale share (day, store, lane,
-sequence number); they are joined on those four columns, and the fact is
-aggregated on a superset of them, so the aggregate reuses the join's
-partitioning instead of shuffling again.
+sequence number) and are joined on those four columns; the fact is then
+aggregated with map-side partial sums on a superset of them.
 """
 
 from __future__ import annotations
@@ -37,8 +36,9 @@ SALE_KEY = ["tx_date", "store", "lane", "seq_num"]
 def sale_lines(log: DataFrame, trim: bool = False) -> DataFrame:
     """11-field TT, LL and PP lines with their split fields, one per (log_file, line_no).
 
-    Items, loyalty and promotion lines are all read from this one frame, so the log
-    is scanned, split and de-duplicated once and the three branches share that exchange.
+    Items, loyalty and promotion lines are all defined from this one frame.  Catalyst
+    pushes each branch's record-code filter below the de-duplication, so every branch
+    shuffles only the lines of its own record type.
     """
     lines = pos.with_fields(log.select("log_file", "line_no", "line"), trim)
     return (lines.where((F.col("n_fields") == pos.FIELD_COUNT) & F.col("code").isin("TT", "LL", "PP"))
