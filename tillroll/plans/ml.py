@@ -41,7 +41,10 @@ def run_price_regression(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def embedding_vectors(embeddings: DataFrame) -> DataFrame:
-    return embeddings.select("vec_id", "label", array_to_vector(F.col("embedding")).alias("features"))
+    """Embeddings as MLlib vectors; a row without an embedding has no point to place and is dropped."""
+    present = embeddings.where(F.col("embedding").isNotNull()
+                               & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x)))
+    return present.select("vec_id", "label", array_to_vector(F.col("embedding")).alias("features"))
 
 
 def fit_kmeans(embeddings: DataFrame, k: int = 2, max_iter: int = 20, seed: int = 1) -> KMeansModel:
