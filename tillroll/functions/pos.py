@@ -120,6 +120,19 @@ def item_columns(fields: Column) -> list[Column]:
     ]
 
 
+def distinct_lines(log: DataFrame) -> DataFrame:
+    """One row per (log_file, line_no): the earliest delivered copy, ties broken by the smaller text.
+
+    Re-delivered files repeat their lines with a later ``received_at``; when a repeated
+    position carries different text, the first delivery is the one that counts.  The
+    choice is a single aggregate (combined map-side), so every job sees the same lines.
+    """
+    first = F.min(F.struct(F.col("received_at"), F.col("line"))).alias("_first")
+    return (log.groupBy("log_file", "line_no").agg(first)
+            .select("log_file", "line_no", F.col("_first.line").alias("line"),
+                    F.col("_first.received_at").alias("received_at")))
+
+
 def parse_records(log: DataFrame, trim: bool = True) -> DataFrame:
     """Every log row with its record code, typed fields, a well-formed flag and a reject reason.
 

@@ -34,16 +34,15 @@ SALE_KEY = ["tx_date", "store", "lane", "seq_num"]
 # ---------------------------------------------------------------------------
 
 def sale_lines(log: DataFrame, trim: bool = False) -> DataFrame:
-    """11-field TT, LL and PP lines with their split fields, one per (log_file, line_no).
+    """11-field TT, LL and PP lines with their split fields, from the distinct log lines.
 
-    Items, loyalty and promotion lines are all defined from this one frame.  Catalyst
-    pushes each branch's record-code filter below the de-duplication, so every branch
-    shuffles only the lines of its own record type.
+    Items, loyalty and promotion lines are all defined from this one frame, whose
+    de-duplicating aggregate is the same subtree in every branch, so Spark scans the log
+    and shuffles it once and reuses that exchange.
     """
-    lines = pos.with_fields(log.select("log_file", "line_no", "line"), trim)
+    lines = pos.with_fields(pos.distinct_lines(log), trim)
     return (lines.where((F.col("n_fields") == pos.FIELD_COUNT) & F.col("code").isin("TT", "LL", "PP"))
-            .select("log_file", "line_no", "code", "f")
-            .dropDuplicates(["log_file", "line_no"]))
+            .select("log_file", "line_no", "code", "f"))
 
 
 def fact_items(log: DataFrame, trim: bool = False, decimal_amount: bool = False) -> DataFrame:
@@ -243,8 +242,8 @@ ROUTED_COLUMNS = ["log_file", "line_no", "trans_code", "seq_num", "store", "emp_
 
 
 def distinct_records(log: DataFrame, trim: bool = True) -> DataFrame:
-    """Parsed log records, one per (log_file, line_no)."""
-    return pos.parse_records(log.dropDuplicates(["log_file", "line_no"]), trim=trim)
+    """Parsed log records, one per (log_file, line_no) (the first delivery counts)."""
+    return pos.parse_records(pos.distinct_lines(log), trim=trim)
 
 
 def route_records(log: DataFrame) -> DataFrame:
@@ -297,15 +296,14 @@ def sales_lines(log: DataFrame, stores: DataFrame) -> DataFrame:
     """Ungrouped well-formed item lines (fields as written) with their store and transaction id."""
     f = F.col("f")
     p = pos.positions("TT")
-    lines = pos.with_fields(log.select("log_file", "line_no", "line"), trim=False)
+    lines = pos.with_fields(pos.distinct_lines(log), trim=False)
     items = (lines.where((F.col("n_fields") == pos.FIELD_COUNT) & (F.col("code") == "TT"))
              .select("log_file", "line_no", *pos.item_columns(f))
              .withColumn("t_stmp", pos.as_timestamp(F.col("t_stmp_text")))
              .where(F.col("seq_num").isNotNull() & F.col("item_seq").isNotNull()
                     & F.col("add_flg").isNotNull() & F.col("emp_num").isNotNull()
                     & F.col("lane").isNotNull() & F.col("amt").isNotNull()
-                    & F.col("disc_amt").isNotNull() & F.col("t_stmp").isNotNull())
-             .dropDuplicates(["log_file", "line_no"]))
+                    & F.col("disc_amt").isNotNull() & F.col("t_stmp").isNotNull()))
     joined = items.join(stores.select("store_id", "store_num"), items["store"] == F.col("store_num"))
     return joined.select(
         "log_file", "line_no",
@@ -322,7 +320,7 @@ def store_payments(log: DataFrame, stores: DataFrame) -> DataFrame:
     """Billing (BB) records of the log with their store's id and city."""
     f = F.col("f")
     p = pos.positions("BB")
-    lines = pos.with_fields(log.select("log_file", "line_no", "line"), trim=False)
+    lines = pos.with_fields(pos.distinct_lines(log), trim=False)
     bills = (lines.where((F.col("code") == "BB") & (F.col("n_fields") >= len(pos.BILLING_FIELDS)))
              .select("log_file", "line_no",
                      pos.as_int(pos.field(f, p["seq_num"])).alias("seq_num"),
@@ -333,8 +331,7 @@ def store_payments(log: DataFrame, stores: DataFrame) -> DataFrame:
                      pos.as_int(pos.field(f, p["emp_num"])).alias("emp_num"),
                      pos.as_int(pos.field(f, p["lane"])).alias("lane"),
                      pos.field(f, p["t_stmp"]).alias("t_stmp"))
-             .where(F.col("seq_num").isNotNull() & F.col("emp_num").isNotNull() & F.col("lane").isNotNull())
-             .dropDuplicates(["log_file", "line_no"]))
+             .where(F.col("seq_num").isNotNull() & F.col("emp_num").isNotNull() & F.col("lane").isNotNull()))
     joined = bills.join(stores.select("store_id", "store_num", "city"), bills["store"] == F.col("store_num"))
     return joined.select("log_file", "line_no", "seq_num", "tender", "field_a", "field_b", "store_id",
                          "city", "emp_num", "lane", "t_stmp")
@@ -479,7 +476,8 @@ def run_generate_transactions(spark: SparkSession, tables: str, per_product: int
 
 SALES_FACT_SQL = """
 WITH lines AS (
-  SELECT string_split(any_value(line), ',') AS f FROM pos_log GROUP BY log_file, line_no
+  SELECT string_split(line, ',') AS f FROM (
+    SELECT DISTINCT ON (log_file, line_no) line FROM pos_log ORDER BY log_file, line_no, received_at, line)
 ), items AS (
   SELECT TRY_CAST(f[1] AS INTEGER) AS seq_num, f[4] AS product_cd, TRY_CAST(f[5] AS DOUBLE) AS amt,
          f[8] AS store, TRY_CAST(f[9] AS INTEGER) AS emp_num, TRY_CAST(f[10] AS INTEGER) AS lane,
@@ -511,9 +509,9 @@ GROUP BY ALL
 
 _TRIMMED_RECORDS_SQL = """
 WITH lines AS (
-  SELECT log_file, line_no, any_value(line) AS line,
-         list_transform(string_split(any_value(line), ','), lambda x: trim(x)) AS f
-  FROM pos_log GROUP BY log_file, line_no
+  SELECT log_file, line_no, line, list_transform(string_split(line, ','), lambda x: trim(x)) AS f
+  FROM (SELECT DISTINCT ON (log_file, line_no) log_file, line_no, line FROM pos_log
+        ORDER BY log_file, line_no, received_at, line)
 ), typed AS (
   SELECT *, f[2] AS code, len(f) AS n,
     CASE f[2] WHEN 'TT' THEN f[8] WHEN 'BB' THEN f[6] ELSE f[4] END AS store,
