@@ -74,3 +74,15 @@ def test_access_line_fields(spark):
     days = [r[0] for r in spark.createDataFrame([("x [01/Jul/2025:1",), ("[no colon",), ("a:b [c:d",)], "line string")
             .select(weblog.day_text(F.col("line"))).collect()]
     assert days == ["01/Jul/2025", None, "c"]
+
+
+def test_agent_outcomes(spark):
+    from tillroll.plans import agents
+
+    # Made-up negotiation sessions.
+    sessions = spark.createDataFrame(
+        [("a", 3, "Yes"), ("a", 1, "no"), ("a", None, " YES "), ("b", 2, None)],
+        "agent string, total_offers int, agreement string")
+    got = {r.agent: (r.sessions, round(r.agreement_rate, 6), r.mean_offers)
+           for r in agents.agent_outcomes(sessions).collect()}
+    assert got == {"a": (3, round(2 / 3, 6), 2.0), "b": (1, 0.0, 2.0)}
