@@ -352,3 +352,43 @@ SELECT movie_id, CAST(generate_subscripts(string_split(genres, '|'), 1) AS INTEG
        unnest(string_split(genres, '|')) AS genre
 FROM movies WHERE genres IS NOT NULL
 """
+
+APPLY_MOVIE_CHANGES_SQL = """
+WITH c AS (SELECT *, upper(trim(iud_flag)) AS flag, count(*) OVER (PARTITION BY movie_id) AS k FROM movie_changes),
+ok AS (SELECT * FROM c WHERE k = 1 AND flag IN ('I', 'U', 'D'))
+SELECT movie_id, title, genres FROM movies WHERE movie_id NOT IN (SELECT movie_id FROM ok)
+UNION ALL
+SELECT movie_id, title, genres FROM ok WHERE flag IN ('I', 'U')
+"""
+
+GATED_MOVIE_LOAD_SQL = """
+WITH k AS (SELECT movie_id, count(*) AS n FROM movies GROUP BY movie_id),
+g AS (SELECT count(*) FILTER (WHERE movie_id IS NOT NULL AND n > 1) AS dup_keys,
+             coalesce(sum(n) FILTER (WHERE movie_id IS NULL), 0) AS null_keys FROM k)
+SELECT dup_keys, null_keys,
+       CASE WHEN dup_keys > 0 THEN 'failed_duplicates' WHEN null_keys > 0 THEN 'failed_nulls' ELSE 'published' END AS status
+FROM g
+"""
+
+TABLE_STATS_SQL = """
+SELECT 'user_id' AS column_name, count(*) AS row_count, count(*) - count(user_id) AS nulls,
+       count(DISTINCT user_id) AS distinct_count, CAST(min(user_id) AS VARCHAR) AS min_value,
+       CAST(max(user_id) AS VARCHAR) AS max_value FROM ratings
+UNION ALL SELECT 'movie_id', count(*), count(*) - count(movie_id), count(DISTINCT movie_id),
+       CAST(min(movie_id) AS VARCHAR), CAST(max(movie_id) AS VARCHAR) FROM ratings
+UNION ALL SELECT 'rating', count(*), count(*) - count(rating), count(DISTINCT rating),
+       CAST(min(rating) AS VARCHAR), CAST(max(rating) AS VARCHAR) FROM ratings
+UNION ALL SELECT 't_stamp', count(*), count(*) - count(t_stamp), count(DISTINCT t_stamp),
+       CAST(min(t_stamp) AS VARCHAR), CAST(max(t_stamp) AS VARCHAR) FROM ratings
+"""
+
+CLONE_TABLE_SQL = "SELECT movie_id, title, genres FROM movies WHERE contains(genres, 'Comedy')"
+
+DEDUPE_RATINGS_SQL = "SELECT DISTINCT * FROM ratings"
+
+DELETE_ROWS_BY_REWRITE_SQL = "SELECT * FROM ratings WHERE NOT coalesce(rating < 1, FALSE)"
+
+UPDATE_ROWS_BY_REWRITE_SQL = """
+SELECT user_id, movie_id, CASE WHEN coalesce(rating = 0.5, FALSE) THEN 1.0 ELSE rating END AS rating, t_stamp
+FROM ratings
+"""

@@ -561,3 +561,99 @@ SELECT e.employee_id, e.employee_name, e.store_num, count(*) AS items, sum(i.amt
 FROM items i JOIN employees e ON i.emp_num = e.employee_num
 GROUP BY ALL
 """
+
+_UNTRIMMED_LINES_SQL = """
+SELECT log_file, line_no, string_split(line, ',') AS f
+FROM (SELECT DISTINCT ON (log_file, line_no) log_file, line_no, line FROM pos_log
+      ORDER BY log_file, line_no, received_at, line)
+"""
+
+ROUTE_RECORDS_SQL = f"""
+WITH r AS ({_TRIMMED_RECORDS_SQL})
+SELECT log_file, line_no, code AS trans_code, seq_num, store, emp_num, lane, t_stmp,
+  CASE WHEN code = 'TT' THEN TRY_CAST(f[3] AS INTEGER) END AS item_seq,
+  CASE WHEN code = 'TT' THEN f[4] END AS product_cd,
+  CASE WHEN code = 'TT' THEN TRY_CAST(f[5] AS DOUBLE) END AS amt,
+  CASE WHEN code = 'TT' THEN TRY_CAST(f[6] AS DOUBLE) END AS disc_amt,
+  CASE WHEN code = 'TT' THEN TRY_CAST(f[7] AS INTEGER) END AS add_flg,
+  CASE WHEN code = 'LL' THEN f[3] END AS loyalty_cd,
+  CASE WHEN code = 'PP' THEN f[3] END AS promo_cd,
+  CASE WHEN code = 'BB' THEN f[3] END AS tender,
+  CASE WHEN code = 'BB' THEN f[4] END AS field_a,
+  CASE WHEN code = 'BB' THEN f[5] END AS field_b
+FROM r WHERE code IN ('TT', 'LL', 'PP', 'BB') AND n = 11 AND typed_ok
+"""
+
+SALES_LINES_SQL = f"""
+WITH lines AS ({_UNTRIMMED_LINES_SQL}), items AS (
+  SELECT log_file, line_no, TRY_CAST(f[1] AS INTEGER) AS seq_num, TRY_CAST(f[3] AS INTEGER) AS item_seq,
+         f[4] AS product_cd, TRY_CAST(f[5] AS DOUBLE) AS amt, TRY_CAST(f[6] AS DOUBLE) AS disc_amt,
+         TRY_CAST(f[7] AS INTEGER) AS add_flg, f[8] AS store, TRY_CAST(f[9] AS INTEGER) AS emp_num,
+         TRY_CAST(f[10] AS INTEGER) AS lane, f[11] AS t_text,
+         coalesce(TRY_STRPTIME(f[11], '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(f[11], '%Y-%m-%d %H:%M')) AS t_stmp
+  FROM lines WHERE len(f) = 11 AND f[2] = 'TT')
+SELECT i.log_file, i.line_no,
+       CAST(strftime(TRY_STRPTIME(substr(i.t_text, 1, 10), '%Y-%m-%d'), '%Y%m%d') AS BIGINT) * 100000000000
+         + s.store_id * 1000000 + i.lane * 10000 + i.seq_num AS trans_id,
+       s.store_id, i.item_seq, i.product_cd, i.amt, i.disc_amt, i.add_flg, i.emp_num, i.lane, i.t_stmp
+FROM items i JOIN stores s ON i.store = s.store_num
+WHERE i.seq_num IS NOT NULL AND i.item_seq IS NOT NULL AND i.add_flg IS NOT NULL AND i.emp_num IS NOT NULL
+  AND i.lane IS NOT NULL AND i.amt IS NOT NULL AND i.disc_amt IS NOT NULL AND i.t_stmp IS NOT NULL
+"""
+
+STORE_PAYMENTS_SQL = f"""
+WITH lines AS ({_UNTRIMMED_LINES_SQL})
+SELECT l.log_file, l.line_no, TRY_CAST(f[1] AS INTEGER) AS seq_num, f[3] AS tender, f[4] AS field_a,
+       f[5] AS field_b, s.store_id, s.city, TRY_CAST(f[7] AS INTEGER) AS emp_num,
+       TRY_CAST(f[8] AS INTEGER) AS lane, f[9] AS t_stmp
+FROM lines l JOIN stores s ON l.f[6] = s.store_num
+WHERE f[2] = 'BB' AND len(f) >= 9 AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+  AND TRY_CAST(f[7] AS INTEGER) IS NOT NULL AND TRY_CAST(f[8] AS INTEGER) IS NOT NULL
+"""
+
+REGISTER_IDS_SQL = f"""
+WITH r AS ({ROUTE_RECORDS_SQL})
+SELECT lpad(CAST(s.store_id AS VARCHAR), 5, '0') || lpad(CAST(r.lane AS VARCHAR), 2, '0') AS register_id,
+       s.store_id, r.lane, count(*) AS lines
+FROM r JOIN stores s ON r.store = s.store_num GROUP BY s.store_id, r.lane
+"""
+
+LAST_WEEK_PRODUCT_SALES_SQL = f"""
+WITH r AS ({ROUTE_RECORDS_SQL})
+SELECT p.product_id, count(*) AS items, sum(r.amt) AS amount
+FROM r JOIN products p ON r.product_cd = p.product_code
+WHERE r.trans_code = 'TT' AND CAST(r.t_stmp AS DATE) BETWEEN DATE '2025-12-25' AND DATE '2025-12-31'
+GROUP BY p.product_id
+"""
+
+SALES_FACT_VALID_PROMOS_SQL = f"""
+WITH lines AS (
+  SELECT list_transform(f, lambda x: trim(x)) AS f FROM ({_UNTRIMMED_LINES_SQL})
+), items AS (
+  SELECT TRY_CAST(f[1] AS INTEGER) AS seq_num, f[4] AS product_cd, TRY_CAST(f[5] AS DECIMAL(18,2)) AS amt,
+         f[8] AS store, TRY_CAST(f[9] AS INTEGER) AS emp_num, TRY_CAST(f[10] AS INTEGER) AS lane,
+         substr(f[11], 1, 10) AS tx_date
+  FROM lines WHERE len(f) = 11 AND f[2] = 'TT' AND f[2] IN (SELECT trim(trans_code) FROM trans_codes)
+), links AS (
+  SELECT f[2] AS code, TRY_CAST(f[1] AS INTEGER) AS seq_num, f[3] AS value, f[4] AS store,
+         TRY_CAST(f[6] AS INTEGER) AS lane, substr(f[7], 1, 10) AS link_date
+  FROM lines WHERE len(f) = 11 AND f[2] IN ('LL', 'PP') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+    AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL AND TRY_CAST(f[6] AS INTEGER) IS NOT NULL
+)
+SELECT CAST(strftime(TRY_STRPTIME(i.tx_date, '%Y-%m-%d'), '%Y%m%d') AS BIGINT) * 100000000000
+         + s.store_id * 1000000 + i.lane * 10000 + i.seq_num AS trans_id,
+       s.store_id, p.product_id, lm.loyalty_member_num AS loyalty_member_id, pr.promo_code_id,
+       e.employee_id AS emp_id, CAST(sum(i.amt) AS DECIMAL(18,2)) AS amount, count(*) AS qty, i.tx_date
+FROM items i
+JOIN stores s ON i.store = s.store_num
+JOIN products p ON i.product_cd = p.product_code
+JOIN employees e ON i.emp_num = e.employee_num
+LEFT JOIN links ll ON ll.code = 'LL' AND ll.store = i.store AND ll.lane = i.lane
+                   AND ll.seq_num = i.seq_num AND ll.link_date = i.tx_date
+LEFT JOIN loyalty_members lm ON ll.value = lm.card_no
+LEFT JOIN links pp ON pp.code = 'PP' AND pp.store = i.store AND pp.lane = i.lane
+                   AND pp.seq_num = i.seq_num AND pp.link_date = i.tx_date
+LEFT JOIN promotions pr ON pp.value = pr.promo_code AND pp.link_date <= pr.promo_end_date
+WHERE i.seq_num IS NOT NULL AND i.emp_num IS NOT NULL AND i.lane IS NOT NULL AND i.amt IS NOT NULL
+GROUP BY ALL
+"""

@@ -36,3 +36,19 @@ HASHTAG_TOTALS_SQL = """
 WITH t AS (SELECT user_id, unnest(string_split(tag, ' ')) AS hashtag FROM movie_tags WHERE tag IS NOT NULL)
 SELECT hashtag, count(*) AS n, count(DISTINCT user_id) AS users FROM t WHERE starts_with(hashtag, '#') GROUP BY 1
 """
+
+WORD_COUNT_WHITESPACE_SQL = """
+SELECT token, count(*) AS n FROM (SELECT unnest(regexp_split_to_array(tag, '\\s+')) AS token FROM movie_tags)
+WHERE token <> '' GROUP BY token
+"""
+
+WORD_COUNT_SPACE_SQL = """
+SELECT token, count(*) AS n FROM (SELECT unnest(string_split(tag, ' ')) AS token FROM movie_tags WHERE tag IS NOT NULL)
+GROUP BY token
+"""
+
+WORD_COUNT_WORD_SQL = """
+SELECT token, count(*) AS n
+FROM (SELECT unnest(regexp_split_to_array(lower(tag), '[^\\p{L}\\p{N}_]+')) AS token FROM movie_tags)
+WHERE token <> '' GROUP BY token
+"""
