@@ -124,11 +124,13 @@ def distinct_lines(log: DataFrame) -> DataFrame:
     """One row per (log_file, line_no): the earliest delivered copy, ties broken by the smaller text.
 
     Re-delivered files repeat their lines with a later ``received_at``; when a repeated
-    position carries different text, the first delivery is the one that counts.  The
-    choice is a single aggregate (combined map-side), so every job sees the same lines.
+    position carries different text, the first delivery is the one that counts.  Copies
+    are rare, so combining them map-side saves little; the log is hash-partitioned by
+    position first and the choice is made after the shuffle, in parallel, by one aggregate
+    that needs no further exchange.
     """
     first = F.min(F.struct(F.col("received_at"), F.col("line"))).alias("_first")
-    return (log.groupBy("log_file", "line_no").agg(first)
+    return (log.repartition("log_file", "line_no").groupBy("log_file", "line_no").agg(first)
             .select("log_file", "line_no", F.col("_first.line").alias("line"),
                     F.col("_first.received_at").alias("received_at")))
 
