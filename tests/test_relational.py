@@ -36,3 +36,27 @@ def test_flatten_transactions(spark):
     assert [tuple(r) for r in text.flatten_transactions(bad, "t", drop_malformed=True).collect()] == [(5, 4)]
     with pytest.raises(Exception, match="malformed"):
         text.flatten_transactions(bad, "t").collect()
+
+
+def test_insert_by_name_and_truncate(spark):
+    from tillroll.operators import tables as table_ops
+    from tillroll.session import fresh_table_name
+
+    name = table_ops.copy_table(spark.createDataFrame([(1, "a")], "id int, v string"), fresh_table_name(spark, "t"))
+    table_ops.insert_rows(spark, name, spark.createDataFrame([("b", 2)], "v string, id int"))
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(1, "a"), (2, "b")]
+    table_ops.insert_rows(spark, name, spark.createDataFrame([("c", 3)], "v string, id int"), overwrite=True)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(3, "c")]
+    table_ops.truncate_table(spark, name)
+    assert spark.table(name).count() == 0 and spark.table(name).columns == ["id", "v"]
+
+
+def test_drop_malformed_rows(spark, tmp_path):
+    from tillroll.sources import files
+
+    # Made-up delimited rows, one of which does not fit the schema.
+    path = tmp_path / "rows.csv"
+    path.write_text("1,alice\nx,bob\n3,\n")
+    rows = files.read_csv_drop_malformed(spark, str(path), spark.createDataFrame([], "id int, name string").schema)
+    assert sorted((r.id, r.name) for r in rows.collect()) == [(1, "alice"), (3, None)]
+    assert rows.count() == 2
