@@ -66,8 +66,14 @@ def as_double(text: Column) -> Column:
 
 
 def as_timestamp(text: Column) -> Column:
-    """A register timestamp, with or without seconds; NULL when it does not parse."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIMESTAMP_FORMATS])
+    """A register timestamp, with or without seconds; NULL when it does not parse.
+
+    The two patterns only match text of 19 and 16 characters, so the length picks the
+    pattern: a failed parse is costly, and this way a line is parsed at most once.
+    """
+    with_seconds, without_seconds = TIMESTAMP_FORMATS
+    return (F.when(F.length(text) == 19, F.try_to_timestamp(text, F.lit(with_seconds)))
+            .when(F.length(text) == 16, F.try_to_timestamp(text, F.lit(without_seconds))))
 
 
 def day_of(t_stmp_text: Column) -> Column:
@@ -185,3 +191,20 @@ def parse_records(log: DataFrame, trim: bool = True) -> DataFrame:
             .withColumn("routed", F.col("well_formed") & code.isin(*ROUTED_CODES))
             .withColumn("reason", reason)
             .drop("f"))
+
+
+def parse_items(log: DataFrame, trim: bool = True) -> DataFrame:
+    """Well-formed item (TT) lines only, with the same checks as ``parse_records``.
+
+    Cheaper than ``parse_records`` for jobs that need nothing but items: lines are cut to
+    the TT code first and only the item layout is typed.
+    """
+    keep = [c for c in ("log_file", "line_no", "line", "received_at") if c in log.columns]
+    lines = with_fields(log.select(*keep), trim)
+    items = (lines.where((F.col("n_fields") == FIELD_COUNT) & (F.col("code") == "TT"))
+             .select(*keep, *item_columns(F.col("f")))
+             .withColumn("t_stmp", as_timestamp(F.col("t_stmp_text"))))
+    valid = (F.col("seq_num").isNotNull() & F.col("item_seq").isNotNull() & F.col("add_flg").isNotNull()
+             & F.col("amt").isNotNull() & F.col("disc_amt").isNotNull() & F.col("emp_num").isNotNull()
+             & F.col("lane").isNotNull() & F.col("t_stmp").isNotNull())
+    return items.where(valid).withColumn("trans_code", F.lit("TT"))

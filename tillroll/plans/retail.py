@@ -343,7 +343,7 @@ def run_pos_store_payments(spark: SparkSession, tables: str) -> DataFrame:
 
 def routed_items(log: DataFrame) -> DataFrame:
     """Well-formed item lines after trimming, one per (log_file, line_no)."""
-    return route_records(log).where(F.col("trans_code") == "TT")
+    return pos.parse_items(pos.distinct_lines(log), trim=True)
 
 
 def transaction_ids(log: DataFrame, stores: DataFrame) -> DataFrame:
