@@ -138,3 +138,12 @@ def test_new_product_codes_get_consecutive_ids(spark, dims):
     by_code = {r.product_cd: r.product_id for r in tagged.where("is_new").collect()}
     assert len({by_code["NEWA"], by_code["NEWB"]}) == 2
     assert tagged.count() == tagged.select("log_file", "line_no").distinct().count()
+
+
+def test_filter_record_types(spark):
+    from tillroll.functions import pos
+
+    log = log_frame(spark, SAMPLE)
+    assert pos.filter_record_types(log, ["LL", "PP"]).count() == 2
+    assert pos.filter_record_types(log, ["TT"]).count() == 13
+    assert pos.filter_record_types(log, ["tt"]).count() == 1

@@ -208,3 +208,11 @@ def parse_items(log: DataFrame, trim: bool = True) -> DataFrame:
              & F.col("amt").isNotNull() & F.col("disc_amt").isNotNull() & F.col("emp_num").isNotNull()
              & F.col("lane").isNotNull() & F.col("t_stmp").isNotNull())
     return items.where(valid).withColumn("trans_code", F.lit("TT"))
+
+
+def filter_record_types(log: DataFrame, codes: list[str], trim: bool = False) -> DataFrame:
+    """Log rows whose second field is one of ``codes`` (exact case; fields trimmed with ``trim``)."""
+    code = field(split_fields(F.col("line")), 1)
+    if trim:
+        code = F.trim(code)
+    return log.where(code.isin(*codes))
