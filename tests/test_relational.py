@@ -60,3 +60,18 @@ def test_drop_malformed_rows(spark, tmp_path):
     rows = files.read_csv_drop_malformed(spark, str(path), spark.createDataFrame([], "id int, name string").schema)
     assert sorted((r.id, r.name) for r in rows.collect()) == [(1, "alice"), (3, None)]
     assert rows.count() == 2
+
+
+def test_existence_joins_and_checked_broadcast(spark):
+    from tillroll.operators import joins
+
+    child = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (1, "d")], "k int, v string")
+    parent = spark.createDataFrame([(1,), (1,), (3,)], "pk int")
+    present = sorted(r.v for r in joins.keys_present(child, parent, [("k", "pk")]).collect())
+    absent = sorted(r.v for r in joins.keys_absent(child, parent, [("k", "pk")]).collect())
+    assert present == ["a", "d"]  # a repeated parent key does not multiply rows
+    assert absent == ["b", "c"]   # a NULL key never has a parent
+    small = joins.broadcast_if_small(parent, max_rows=10)
+    big = joins.broadcast_if_small(parent, max_rows=2)
+    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()

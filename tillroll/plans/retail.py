@@ -26,7 +26,6 @@ FACT_COLUMNS = ["trans_id", "store_id", "product_id", "loyalty_member_id", "prom
                 "emp_id", "amount", "qty", "tx_date"]
 FACT_KEY = ["trans_id", "store_id", "product_id", "loyalty_member_id", "promo_code_id",
             "emp_id", "tx_date"]
-SALE_KEY = ["tx_date", "store", "lane", "seq_num"]
 
 
 # ---------------------------------------------------------------------------
