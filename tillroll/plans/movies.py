@@ -45,10 +45,9 @@ def movie_stats(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataF
 
 def run_movie_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Builds the report and replaces the report table with it."""
-    report = movie_stats(*_movie_tables(spark, tables)).checkpoint(eager=True)
     name = fresh_table_name(spark, "movie_stats")
-    report.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return report
+    movie_stats(*_movie_tables(spark, tables)).write.mode("overwrite").format("parquet").saveAsTable(name)
+    return spark.table(name)
 
 
 def movie_top_tags(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:

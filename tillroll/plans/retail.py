@@ -286,9 +286,8 @@ def log_rejects(log: DataFrame) -> DataFrame:
 def run_pos_log_rejects(spark: SparkSession, tables: str) -> DataFrame:
     rejects = log_rejects(read_table(spark, tables, "pos_log"))
     name = fresh_table_name(spark, "pos_quarantine")
-    frozen = rejects.checkpoint(eager=True)
-    frozen.write.format("parquet").saveAsTable(name)
-    return frozen
+    rejects.write.format("parquet").saveAsTable(name)
+    return spark.table(name)
 
 
 def sales_lines(log: DataFrame, stores: DataFrame) -> DataFrame:
