@@ -42,17 +42,19 @@ LAYOUTS = {
 TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm"]
 
 
-def split_fields(line: Column, trim: bool = False) -> Column:
+def split_fields(line: Column) -> Column:
     """The comma-separated fields of a line, trailing empty fields kept."""
-    fields = F.split(line, ",", -1)
-    if trim:
-        fields = F.transform(fields, lambda f: F.trim(f))
-    return fields
+    return F.split(line, ",", -1)
 
 
-def field(fields: Column, position: int) -> Column:
-    """Field at a 0-based position, NULL when the line is shorter."""
-    return F.get(fields, position)
+def field(fields: Column, position: int, trim: bool = False) -> Column:
+    """Field at a 0-based position, NULL when the line is shorter; ``trim`` drops its blanks.
+
+    Fields are trimmed where they are read rather than all at once with a lambda, which
+    keeps the expression inside generated code.
+    """
+    value = F.get(fields, position)
+    return F.trim(value) if trim else value
 
 
 def as_int(text: Column) -> Column:
@@ -85,44 +87,51 @@ def positions(code: str) -> dict[str, int]:
     return {name: i for i, name in enumerate(LAYOUTS[code])}
 
 
-def layout_field(fields: Column, code: str, name: str) -> Column:
-    return field(fields, positions(code)[name])
+def layout_field(fields: Column, code: str, name: str, trim: bool = False) -> Column:
+    return field(fields, positions(code)[name], trim)
 
 
-def by_code(code_col: Column, fields: Column, name: str) -> Column:
+def by_code(code_col: Column, fields: Column, name: str, trim: bool = False) -> Column:
     """Field ``name`` read at the position the line's own record code gives it."""
     branches = None
     for code in ALL_CODES:
         layout = positions(code)
         if name not in layout:
             continue
-        value = field(fields, layout[name])
+        value = field(fields, layout[name], trim)
         branches = F.when(code_col == code, value) if branches is None else branches.when(code_col == code, value)
     return branches if branches is not None else F.lit(None)
 
 
 def with_fields(log: DataFrame, trim: bool) -> DataFrame:
-    """Adds ``f`` (the split fields), ``n_fields`` and ``code`` (field 2) to a log frame."""
+    """Adds ``f`` (the split fields, untrimmed), ``n_fields`` and ``code`` (field 2) to a log frame.
+
+    With ``trim`` the code is trimmed; read other fields with ``field(..., trim=True)``.
+    """
     return (log
-            .withColumn("f", split_fields(F.col("line"), trim))
+            .withColumn("f", split_fields(F.col("line")))
             .withColumn("n_fields", F.size("f"))
-            .withColumn("code", field(F.col("f"), 1)))
+            .withColumn("code", field(F.col("f"), 1, trim)))
 
 
-def item_columns(fields: Column) -> list[Column]:
+def item_columns(fields: Column, trim: bool = False) -> list[Column]:
     """Typed columns of an item (TT) line."""
     p = positions("TT")
+
+    def at(name: str) -> Column:
+        return field(fields, p[name], trim)
+
     return [
-        as_int(field(fields, p["seq_num"])).alias("seq_num"),
-        as_int(field(fields, p["item_seq"])).alias("item_seq"),
-        field(fields, p["product_cd"]).alias("product_cd"),
-        as_double(field(fields, p["amt"])).alias("amt"),
-        as_double(field(fields, p["disc_amt"])).alias("disc_amt"),
-        as_int(field(fields, p["add_flg"])).alias("add_flg"),
-        field(fields, p["store"]).alias("store"),
-        as_int(field(fields, p["emp_num"])).alias("emp_num"),
-        as_int(field(fields, p["lane"])).alias("lane"),
-        field(fields, p["t_stmp"]).alias("t_stmp_text"),
+        as_int(at("seq_num")).alias("seq_num"),
+        as_int(at("item_seq")).alias("item_seq"),
+        at("product_cd").alias("product_cd"),
+        as_double(at("amt")).alias("amt"),
+        as_double(at("disc_amt")).alias("disc_amt"),
+        as_int(at("add_flg")).alias("add_flg"),
+        at("store").alias("store"),
+        as_int(at("emp_num")).alias("emp_num"),
+        as_int(at("lane")).alias("lane"),
+        at("t_stmp").alias("t_stmp_text"),
     ]
 
 
@@ -152,25 +161,26 @@ def parse_records(log: DataFrame, trim: bool = True) -> DataFrame:
     keep = [c for c in ("log_file", "line_no", "line", "received_at") if c in log.columns]
     f = F.col("f")
     code = F.col("code")
+    t = trim
     parsed = with_fields(log.select(*keep), trim).select(
         *keep, "f", "n_fields", "code",
-        as_int(field(f, 0)).alias("seq_num"),
-        by_code(code, f, "store").alias("store"),
-        as_int(by_code(code, f, "emp_num")).alias("emp_num"),
-        as_int(by_code(code, f, "lane")).alias("lane"),
-        by_code(code, f, "t_stmp").alias("t_stmp_text"),
-        F.when(code == "TT", as_int(layout_field(f, "TT", "item_seq"))).alias("item_seq"),
-        F.when(code == "TT", layout_field(f, "TT", "product_cd")).alias("product_cd"),
-        F.when(code == "TT", as_double(layout_field(f, "TT", "amt"))).alias("amt"),
-        F.when(code == "TT", as_double(layout_field(f, "TT", "disc_amt"))).alias("disc_amt"),
-        F.when(code == "TT", as_int(layout_field(f, "TT", "add_flg"))).alias("add_flg"),
-        F.when(code == "LL", layout_field(f, "LL", "loyalty_cd")).alias("loyalty_cd"),
-        F.when(code == "PP", layout_field(f, "PP", "promo_cd")).alias("promo_cd"),
-        F.when(code == "BB", layout_field(f, "BB", "tender")).alias("tender"),
-        F.when(code == "BB", layout_field(f, "BB", "field_a")).alias("field_a"),
-        F.when(code == "BB", layout_field(f, "BB", "field_b")).alias("field_b"),
-        F.when(code.isin(*EVENT_CODES), as_int(layout_field(f, "CC", "state"))).alias("state"),
-        F.when(code.isin(*EVENT_CODES), layout_field(f, "CC", "state")).alias("state_text"),
+        as_int(field(f, 0, t)).alias("seq_num"),
+        by_code(code, f, "store", t).alias("store"),
+        as_int(by_code(code, f, "emp_num", t)).alias("emp_num"),
+        as_int(by_code(code, f, "lane", t)).alias("lane"),
+        by_code(code, f, "t_stmp", t).alias("t_stmp_text"),
+        F.when(code == "TT", as_int(layout_field(f, "TT", "item_seq", t))).alias("item_seq"),
+        F.when(code == "TT", layout_field(f, "TT", "product_cd", t)).alias("product_cd"),
+        F.when(code == "TT", as_double(layout_field(f, "TT", "amt", t))).alias("amt"),
+        F.when(code == "TT", as_double(layout_field(f, "TT", "disc_amt", t))).alias("disc_amt"),
+        F.when(code == "TT", as_int(layout_field(f, "TT", "add_flg", t))).alias("add_flg"),
+        F.when(code == "LL", layout_field(f, "LL", "loyalty_cd", t)).alias("loyalty_cd"),
+        F.when(code == "PP", layout_field(f, "PP", "promo_cd", t)).alias("promo_cd"),
+        F.when(code == "BB", layout_field(f, "BB", "tender", t)).alias("tender"),
+        F.when(code == "BB", layout_field(f, "BB", "field_a", t)).alias("field_a"),
+        F.when(code == "BB", layout_field(f, "BB", "field_b", t)).alias("field_b"),
+        F.when(code.isin(*EVENT_CODES), as_int(layout_field(f, "CC", "state", t))).alias("state"),
+        F.when(code.isin(*EVENT_CODES), layout_field(f, "CC", "state", t)).alias("state_text"),
     ).withColumn("t_stmp", as_timestamp(F.col("t_stmp_text")))
 
     common_ok = (F.col("seq_num").isNotNull() & F.col("emp_num").isNotNull()
@@ -202,7 +212,7 @@ def parse_items(log: DataFrame, trim: bool = True) -> DataFrame:
     keep = [c for c in ("log_file", "line_no", "line", "received_at") if c in log.columns]
     lines = with_fields(log.select(*keep), trim)
     items = (lines.where((F.col("n_fields") == FIELD_COUNT) & (F.col("code") == "TT"))
-             .select(*keep, *item_columns(F.col("f")))
+             .select(*keep, *item_columns(F.col("f"), trim))
              .withColumn("t_stmp", as_timestamp(F.col("t_stmp_text"))))
     valid = (F.col("seq_num").isNotNull() & F.col("item_seq").isNotNull() & F.col("add_flg").isNotNull()
              & F.col("amt").isNotNull() & F.col("disc_amt").isNotNull() & F.col("emp_num").isNotNull()
@@ -212,7 +222,4 @@ def parse_items(log: DataFrame, trim: bool = True) -> DataFrame:
 
 def filter_record_types(log: DataFrame, codes: list[str], trim: bool = False) -> DataFrame:
     """Log rows whose second field is one of ``codes`` (exact case; fields trimmed with ``trim``)."""
-    code = field(split_fields(F.col("line")), 1)
-    if trim:
-        code = F.trim(code)
-    return log.where(code.isin(*codes))
+    return log.where(field(split_fields(F.col("line")), 1, trim).isin(*codes))

@@ -52,17 +52,17 @@ def fact_items(log: DataFrame, trim: bool = False, decimal_amount: bool = False)
     """
     f = F.col("f")
     p = pos.positions("TT")
-    amt_text = pos.field(f, p["amt"])
+    amt_text = pos.field(f, p["amt"], trim)
     amt = amt_text.try_cast("decimal(18,2)") if decimal_amount else pos.as_double(amt_text)
     return (sale_lines(log, trim)
             .where(F.col("code") == "TT")
-            .select(pos.as_int(pos.field(f, p["seq_num"])).alias("seq_num"),
-                    pos.field(f, p["product_cd"]).alias("product_cd"),
+            .select(pos.as_int(pos.field(f, p["seq_num"], trim)).alias("seq_num"),
+                    pos.field(f, p["product_cd"], trim).alias("product_cd"),
                     amt.alias("amt"),
-                    pos.field(f, p["store"]).alias("store"),
-                    pos.as_int(pos.field(f, p["emp_num"])).alias("emp_num"),
-                    pos.as_int(pos.field(f, p["lane"])).alias("lane"),
-                    pos.day_of(pos.field(f, p["t_stmp"])).alias("tx_date"))
+                    pos.field(f, p["store"], trim).alias("store"),
+                    pos.as_int(pos.field(f, p["emp_num"], trim)).alias("emp_num"),
+                    pos.as_int(pos.field(f, p["lane"], trim)).alias("lane"),
+                    pos.day_of(pos.field(f, p["t_stmp"], trim)).alias("tx_date"))
             .where(F.col("seq_num").isNotNull() & F.col("emp_num").isNotNull()
                    & F.col("lane").isNotNull() & F.col("amt").isNotNull()))
 
@@ -73,12 +73,12 @@ def sale_links(log: DataFrame, code: str, value_name: str, trim: bool = False) -
     p = pos.positions(code)
     return (sale_lines(log, trim)
             .where(F.col("code") == code)
-            .select(pos.as_int(pos.field(f, p["seq_num"])).alias(f"{code}_seq"),
-                    pos.field(f, p["store"]).alias(f"{code}_store"),
-                    pos.as_int(pos.field(f, p["emp_num"])).alias(f"{code}_emp"),
-                    pos.as_int(pos.field(f, p["lane"])).alias(f"{code}_lane"),
-                    pos.day_of(pos.field(f, p["t_stmp"])).alias(f"{code}_date"),
-                    pos.field(f, 2).alias(value_name))
+            .select(pos.as_int(pos.field(f, p["seq_num"], trim)).alias(f"{code}_seq"),
+                    pos.field(f, p["store"], trim).alias(f"{code}_store"),
+                    pos.as_int(pos.field(f, p["emp_num"], trim)).alias(f"{code}_emp"),
+                    pos.as_int(pos.field(f, p["lane"], trim)).alias(f"{code}_lane"),
+                    pos.day_of(pos.field(f, p["t_stmp"], trim)).alias(f"{code}_date"),
+                    pos.field(f, 2, trim).alias(value_name))
             .where(F.col(f"{code}_seq").isNotNull() & F.col(f"{code}_emp").isNotNull()
                    & F.col(f"{code}_lane").isNotNull())
             .drop(f"{code}_emp"))
