@@ -20,9 +20,9 @@ from .common import id_remainder, per_text
 SAMPLES = 64
 SAMPLE_CHARS = 500
 BLOCK_BYTES = 4096
-#: Greedy search with matches from four bytes on: words are short.  The tables fit a dictionary's size.
+#: Lazy search with matches from four bytes on, as words are short.  The tables fit a dictionary's size.
 CODER = {"window_log": 17, "hash_log": 15, "chain_log": 15, "search_log": 3, "min_match": 4, "target_length": 16,
-         "strategy": zstandard.STRATEGY_GREEDY, "write_content_size": False}
+         "strategy": zstandard.STRATEGY_LAZY2, "write_content_size": False}
 #: A prediction is rejected if the second-best dictionary needs less than this share of bytes more.
 MIN_MARGIN = 0.005
 UNKNOWN = "und"

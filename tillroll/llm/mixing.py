@@ -102,15 +102,14 @@ def mix_plan(sized: DataFrame, **shares) -> DataFrame:
                   "mix_plan")
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, source: str, draw_of: Column) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``: how often the mix takes each row."""
-    plan = plan.select(F.col("source").alias("_mix_source"), "source_size", "target",
-                       F.col("copies").alias("_mix_whole"), F.col("below").alias("_mix_below"))
-    return (docs.drop("source_size", "target", "copies")
-            .join(plan, docs[source].eqNullSafe(plan["_mix_source"]))
-            .withColumn("copies", (F.col("_mix_whole") + F.when(draw_of < F.col("_mix_below"), 1).otherwise(0))
-                        .cast("long"))
-            .drop("_mix_source", "_mix_whole", "_mix_below"))
+def with_mix(docs: DataFrame, plan: DataFrame, draw_of: Column) -> DataFrame:
+    """``docs`` with a struct ``_mix``: ``source_size``, ``target`` and ``copies``, how often the row is taken."""
+    plan = plan.select(F.col("source").alias("_source"), F.struct(*plan.columns).alias("_plan"))
+    more = F.when(draw_of < F.col("_plan.below"), 1).otherwise(0)
+    return (docs.join(plan, docs["source"].eqNullSafe(plan["_source"]))
+            .withColumn("_mix", F.struct("_plan.source_size", "_plan.target",
+                                         (F.col("_plan.copies") + more).cast("long").alias("copies")))
+            .drop("_source", "_plan"))
 
 
 def mix_sizes(docs: DataFrame) -> DataFrame:
@@ -122,12 +121,16 @@ def mix_sizes(docs: DataFrame) -> DataFrame:
     """
     sized = stored(docs.select("doc_id", "source", word_count().alias("size"), draw("doc_id", "text").alias("draw")),
                    "mix_sizes")
-    return (with_copies(sized, mix_plan(sized), "source", F.col("draw"))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-                    "copies"))
+    return (with_mix(sized, mix_plan(sized), F.col("draw"))
+            .select("doc_id", "size", "_mix.source_size", "_mix.target",
+                    (F.col("size") * F.col("_mix.copies")).alias("taken"), "_mix.copies"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, all columns kept, with ``copies``: how often to repeat each."""
+    """The documents that the mix takes, with their own columns and ``copies``: how often to repeat each.
+
+    A column of that name is replaced.
+    """
     sized = stored(docs.select("source", word_count().alias("size"), draw("doc_id", "text").alias("draw")), "mix_sizes")
-    return with_copies(docs, mix_plan(sized), "source", draw("doc_id", "text")).where("copies > 0").drop("source_size", "target")
+    return (with_mix(docs, mix_plan(sized), draw("doc_id", "text")).where("_mix.copies > 0")
+            .withColumn("copies", F.col("_mix.copies")).drop("_mix"))

@@ -62,7 +62,10 @@ def block_masks(rows: int, distance: int = MAX_DISTANCE) -> list[int]:
 
 
 def spanning_links(members: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """Pairs within ``distance`` bits that connect all members such pairs connect, without a cycle."""
+    """Pairs within ``distance`` bits that connect all members such pairs connect, without a cycle.
+
+    ``members`` is unsigned, as NumPy counts the bits of a negative number's absolute value.
+    """
     found, left, ahead = [], members, []
     while len(left):
         if not ahead:
@@ -102,9 +105,10 @@ def near_links(distinct: DataFrame, rows: int, distance: int = MAX_DISTANCE) ->
 
     def linked(run: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
         bounds = np.concatenate([[0], starts, [run.shape[1]]])
+        prints = run[2].view(np.uint64)
         shared = np.flatnonzero(np.diff(bounds) > 1)
-        links = [x for i in shared for x in spanning_links(run[2, bounds[i]:bounds[i + 1]], distance)]
-        pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
+        links = [x for i in shared for x in spanning_links(prints[bounds[i]:bounds[i + 1]], distance)]
+        pairs = np.array(links, dtype=np.uint64).reshape(-1, 2).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return buckets.mapInArrow(compare, "a long, b long")
