@@ -146,4 +146,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     groups = stored(duplicate_groups(rows), "groups")
     kept = (rows.select("fingerprint", "row", "doc_id").join(groups.select("fingerprint", "root"), "fingerprint")
             .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")))
-    return rows.join(stored(kept.select("row"), "kept_rows"), "row", "left_semi").select("doc.*")
+    # The kept rows grow with the input, so they are never broadcast: the plan is the same at every size.
+    return rows.join(kept.select("row").hint("merge"), "row", "left_semi").select("doc.*")
