@@ -99,7 +99,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str] | No
     rows = sample.orderBy("doc_id").select(present(F.col("text"))["at"].alias("at"), *names).toPandas()
     x = np.zeros((len(rows), len(words)))
     for row, at in zip(x, rows["at"]):
-        row[at.astype(int) if len(at) else []] = 1
+        row[np.asarray(at, dtype=int)] = 1
     models = fit_chain(x, rows[names].to_numpy(float)) if words else []
 
     def predict(text: str | None) -> tuple:
