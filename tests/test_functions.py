@@ -22,13 +22,13 @@ def test_age_band_sql_function(spark):
 
 
 @pytest.mark.parametrize("scores_list,min_each,min_avg,expected", [
-    ([7.5, 7.5, 7.0, 5.5], 6.0, 6.5, False),
-    ([7.5, 7.5, 7.0, 5.5], 5.5, 6.5, True),
-    ([7.5, 7.5, 7.0, 5.5], 5.5, None, None),
-    ([7.5, 7.5, 7.0, 5.5], 5.5, 7.0, False),
-    ([], 5.5, 7.0, True),
-    ([7.5, None], 5.5, 6.0, None),
-    ([7.5, None, 1.0], 5.5, 6.0, False),
+    ([9.0, 4.0, 8.0], 5.0, 6.0, False),
+    ([9.0, 4.0, 8.0], 4.0, 7.0, True),
+    ([9.0, 4.0, 8.0], 3.0, None, None),
+    ([9.0, 4.0, 8.0], 3.0, 7.1, False),
+    ([], 3.0, 7.0, True),
+    ([9.0, None], 3.0, 6.0, None),
+    ([9.0, None, 1.0], 3.0, 6.0, False),
 ])
 def test_accepted(spark, scores_list, min_each, min_avg, expected):
     df = spark.createDataFrame([(scores_list, min_each, min_avg)], "s array<double>, e double, a double")

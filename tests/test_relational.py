@@ -54,15 +54,15 @@ def test_insert_by_name_and_truncate(spark):
 def test_drop_malformed_rows(spark, tmp_path):
     from tillroll.sources import files
 
-    # Made-up delimited rows, one of which does not fit the schema.
+    # Made-up delimited rows, three of which do not fit the schema.
     path = tmp_path / "rows.csv"
-    path.write_text("1,alice\nx,bob\n3,\n")
+    path.write_text("1,alice\nx,bob\n3,\n2,carol,extra\n4\n")
     rows = files.read_csv_drop_malformed(spark, str(path), spark.createDataFrame([], "id int, name string").schema)
     assert sorted((r.id, r.name) for r in rows.collect()) == [(1, "alice"), (3, None)]
     assert rows.count() == 2
 
 
-def test_existence_joins_and_checked_broadcast(spark):
+def test_existence_joins(spark):
     from tillroll.operators import joins
 
     child = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (1, "d")], "k int, v string")
@@ -71,7 +71,11 @@ def test_existence_joins_and_checked_broadcast(spark):
     absent = sorted(r.v for r in joins.keys_absent(child, parent, [("k", "pk")]).collect())
     assert present == ["a", "d"]  # a repeated parent key does not multiply rows
     assert absent == ["b", "c"]   # a NULL key never has a parent
-    small = joins.broadcast_if_small(parent, max_rows=10)
-    big = joins.broadcast_if_small(parent, max_rows=2)
-    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
+
+
+def test_statistics_keep_every_digit(spark):
+    from tillroll.operators import quality
+
+    df = spark.createDataFrame([(1e-13, 1.25e30, -2.5e-5), (2.0, 3.0, 12345678.9)], "a double, b double, c double")
+    found = {r.column_name: (r.min_value, r.max_value) for r in quality.column_stats(df).collect()}
+    assert found == {"a": ("0.0000000000001", "2.0"), "b": ("3.0", "125" + "0" * 28 + ".0"), "c": ("-0.000025", "12345678.9")}

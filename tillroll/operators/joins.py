@@ -1,29 +1,12 @@
-"""Join helpers: size-checked broadcast and existence tests.
-
-Dimension tables are joined without hints by default: Spark broadcasts a side
-whose measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and AQE
-re-checks that at run time, falling back to a sort-merge join when the side is
-large.  ``broadcast_if_small`` is for sides whose size Spark cannot estimate
-(for example, the output of an aggregate); it proves the bound with a bounded
-count before hinting.
+"""Existence tests between tables.
+
+Tables are joined without hints: Spark broadcasts a side whose measured size is under
+``spark.sql.autoBroadcastJoinThreshold``, and checks again at run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
-
-    The count reads at most ``max_rows + 1`` rows, so the check itself is bounded.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def keys_present(df: DataFrame, parent: DataFrame, on: list[tuple[str, str]]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``parent`` (a semi join; parent repeats never multiply)."""

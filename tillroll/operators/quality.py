@@ -93,12 +93,22 @@ def column_stats(df: DataFrame) -> DataFrame:
 def _plain_text(col, data_type: T.DataType):
     """A value as text, numbers in plain decimal notation (no exponent)."""
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        as_decimal = col.cast("decimal(38,12)").cast("string")
-        trimmed = F.regexp_replace(F.regexp_replace(as_decimal, r"0+$", ""), r"\.$", ".0")
-        return F.when(col.isNull(), F.lit(None)).otherwise(trimmed)
+        return _without_exponent(col.cast("string"))
     return col.cast("string")
 
 
+def _without_exponent(number):
+    """``1.5E-7`` as ``0.00000015``; text without an exponent stays."""
+    part = lambda i: F.regexp_extract(number, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    sign, power = part(1), part(4).try_cast("int")
+    digits = F.regexp_replace(F.concat(part(2), part(3)), r"(?<=.)0+$", "")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(power + 2, F.length(digits)), "0")
+    large = F.concat(sign, F.substring(padded, F.lit(1), power + 1), F.lit("."),
+                     F.substring(padded, power + 2, F.length(padded)))
+    return F.when(~number.contains("E"), number).when(power < 0, small).otherwise(large)
+
+
 def store_catalog_stats(spark: SparkSession, table: str) -> None:
     """Computes table and column statistics and stores them in the catalog."""
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -117,13 +117,15 @@ def sales_fact(log: DataFrame, stores: DataFrame, products: DataFrame, employees
             .join(store_dim, items["store"] == store_dim["store_num"])
             .join(product_dim, items["product_cd"] == product_dim["product_code"])
             .join(employee_dim, items["emp_num"] == employee_dim["employee_num"]))
-    sold = sold.join(loyalty_links, _link_condition(sold, loyalty_links, "LL"), "left")
-    sold = sold.join(loyalty_dim, sold["loyalty_cd"] == loyalty_dim["card_no"], "left")
-    sold = sold.join(promo_links, _link_condition(sold, promo_links, "PP"), "left")
-    promo_cond = sold["promo_cd"] == promo_dim["promo_code"]
+    # Cards and promotions get their ids before they meet the items: most items have neither,
+    # and a join on their missing codes would send all of those to one task.
+    loyalty_ids = loyalty_links.join(loyalty_dim, loyalty_links["loyalty_cd"] == loyalty_dim["card_no"], "left")
+    promo_cond = promo_links["promo_cd"] == promo_dim["promo_code"]
     if check_promo_end:
-        promo_cond = promo_cond & (sold["PP_date"] <= promo_dim["promo_end_date"])
-    sold = sold.join(promo_dim, promo_cond, "left")
+        promo_cond = promo_cond & (promo_links["PP_date"] <= promo_dim["promo_end_date"])
+    promo_ids = promo_links.join(promo_dim, promo_cond, "left")
+    sold = sold.join(loyalty_ids, _link_condition(sold, loyalty_ids, "LL"), "left")
+    sold = sold.join(promo_ids, _link_condition(sold, promo_ids, "PP"), "left")
 
     total = F.sum("amt").cast("decimal(18,2)") if decimal_amount else F.sum("amt")
     grouped = (sold.groupBy("tx_date", "store", "lane", "seq_num", "store_id", "product_id",
@@ -655,3 +657,24 @@ LEFT JOIN promotions pr ON pp.value = pr.promo_code AND pp.link_date <= pr.promo
 WHERE i.seq_num IS NOT NULL AND i.emp_num IS NOT NULL AND i.lane IS NOT NULL AND i.amt IS NOT NULL
 GROUP BY ALL
 """
+
+
+def till_day_report(log: DataFrame) -> DataFrame:
+    """Per day, store and lane: what was sold, voided and paid, and how far the till is over or short.
+
+    Amounts are rounded half up to cents before they are summed; text that is no number counts as 0.
+    """
+    cents = lambda c: F.coalesce(F.round(F.col(c).cast("string").try_cast("decimal(38,10)"), 2), F.lit(0))
+    total = lambda where, amount: F.coalesce(F.sum(F.when(where, amount)), F.lit(0)).cast("decimal(18,2)")
+    item, sold = F.col("trans_code") == "TT", F.col("add_flg") != -1
+    return (route_records(log).where("trans_code IN ('TT', 'BB')")
+            .groupBy(F.date_format("t_stmp", "yyyy-MM-dd").alias("tx_date"), "store", "lane")
+            .agg(F.count_distinct(F.when(item, F.col("seq_num"))).alias("sales"), F.count_if(item & sold).alias("items"),
+                 total(item & sold, cents("amt")).alias("gross"), total(item & ~sold, cents("amt")).alias("voided"),
+                 total(F.col("tender") == "CASH", cents("field_a") - cents("field_b")).alias("cash"),
+                 total(F.col("tender") == "CARD", cents("field_b")).alias("card"))
+            .withColumn("over_short", (F.col("cash") + F.col("card") - F.col("gross")).cast("decimal(18,2)")))
+
+
+def run_till_day_report(spark: SparkSession, tables: str) -> DataFrame:
+    return till_day_report(read_table(spark, tables, "pos_log"))

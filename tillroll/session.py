@@ -2,7 +2,7 @@
 
 Jobs that write tables or stage rewrites put them under the folder the cluster
 names in ``spark.checkpoint.dir`` (a shared file system on a cluster).  A
-folder of our own is set only when the session has none, as in tests.
+temporary folder is set only when a session on one machine has none, as in tests.
 """
 
 from __future__ import annotations
@@ -36,13 +36,19 @@ def build_session(master: str = "local[*]", app: str = "tillroll", shuffle_parti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, setting a local one only when unset."""
+    """The shared checkpoint folder of the session.
+
+    If none is set, a session on one machine gets a temporary folder; on a cluster this is an
+    error, as the workers would not see each other's files.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all workers share")
         configured = tempfile.mkdtemp(prefix="tillroll-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -38,13 +38,14 @@ def read_csv_header(spark: SparkSession, path: str, schema=None, sep: str = ",",
 
 
 def read_csv_drop_malformed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows that fit ``schema``; others are dropped.
+    """Rows that fit ``schema``; others, also those with too few or too many fields, are dropped.
 
     Fields are read as text and cast explicitly, so the result does not depend on
     which columns a query happens to read.
     """
     names = [f.name for f in schema.fields]
-    raw = spark.read.schema(", ".join(f"`{n}` string" for n in names)).option("mode", "PERMISSIVE").csv(path)
+    raw = (spark.read.schema(", ".join(f"`{n}` string" for n in [*names, "_misfit"]))
+           .option("columnNameOfCorruptRecord", "_misfit").csv(path).where("_misfit IS NULL"))
     typed = raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
                        *[F.col(f.name).alias(f"_raw_{f.name}") for f in schema.fields])
     fits = None
