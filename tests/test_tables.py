@@ -5,11 +5,13 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from tillroll.operators import partition_stats
 from tillroll.operators import tables as table_ops
 from tillroll.operators.numbering import consecutive_ids
-from tillroll.plans import benchmark
+from tillroll.plans import benchmark, retail, sales
 from tillroll.session import fresh_table_name
 from tillroll.sources import formats
+from tillroll.sources.tables import read_table
 
 RATINGS = "user_id int, movie_id int, rating double, t_stamp decimal(12,0)"
 
@@ -68,3 +70,27 @@ def test_text_round_trip_keeps_blanks_and_nulls(spark):
     path = formats.write_delimited(df, tempfile.mkdtemp(prefix="text-") + "/t")
     back = formats.read_delimited(spark, path, df.schema)
     assert formats.same_rows(df, back)
+
+
+def test_only_changed_partitions_are_summarised_again(spark, tmp_path):
+    folder, stats = f"{tmp_path}/rows", f"{tmp_path}/stats"
+    read = lambda: spark.read.schema("v double, day bigint").parquet(folder)
+    add = lambda rows: (spark.createDataFrame(rows, "v double, day bigint").write.mode("append")
+                        .partitionBy("day").parquet(folder))
+    add([(1.5, 1), (1.5, 1), (None, 2), (3.0, None)])
+    partition_stats.create_stats(spark, read(), "day", stats)
+    computed = partition_stats.update_partition_stats(spark, read(), "day", stats)
+    assert sorted(computed, key=str) == [1, 2, None]
+    assert partition_stats.update_partition_stats(spark, read(), "day", stats) == []
+    add([(7.0, 2)])
+    assert partition_stats.update_partition_stats(spark, read(), "day", stats) == [2]
+    got = {tuple(r) for r in partition_stats.partition_stats(spark, read(), "day", stats).collect()}
+    assert got == {(1, "v", 2, 0, 1, 1.5, 1.5), (2, "v", 2, 1, 1, 7.0, 7.0), (None, "v", 1, 0, 1, 3.0, 3.0)}
+
+
+def test_late_lines_replace_only_the_days_they_change(spark, tables):
+    """A second load without new lines changes nothing."""
+    log, dims = read_table(spark, tables, "pos_log"), [read_table(spark, tables, d) for d in sales.DIMENSIONS]
+    table = retail.append_fact(spark, retail.sales_fact(log.where("received_at < '2025-12-25'"), *dims))
+    assert sales.load_new_sales(spark, table, log, dims, "2025-12-25").count() > 0
+    assert sales.load_new_sales(spark, table, log, dims, "2025-12-25").count() == 0

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import quality
+from ..operators import partition_stats, quality
 from ..operators import tables as table_ops
-from ..session import fresh_table_name
+from ..session import fresh_table_name, work_path
 from ..sources.tables import read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "t_stamp"]
@@ -43,9 +43,9 @@ def movie_stats(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataF
                          F.col("hash_tag_cnt").cast("int"))
 
 
-def run_movie_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Builds the report and replaces the report table with it."""
-    name = fresh_table_name(spark, "movie_stats")
+def run_movie_stats(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Builds the report and replaces the report ``table`` with it."""
+    name = table or fresh_table_name(spark, "movie_stats")
     movie_stats(*_movie_tables(spark, tables)).write.mode("overwrite").format("parquet").saveAsTable(name)
     return spark.table(name)
 
@@ -124,12 +124,67 @@ def run_apply_movie_changes(spark: SparkSession, tables: str) -> DataFrame:
     return spark.table(target)
 
 
-def run_gated_movie_load(spark: SparkSession, tables: str) -> DataFrame:
-    """Reloads the movie stage and publishes it only when no key is duplicated or NULL."""
+def run_gated_movie_load(spark: SparkSession, tables: str, raise_on_fail: bool = False) -> DataFrame:
+    """Reloads the movie stage and publishes it only when no key is duplicated or NULL.
+
+    With ``raise_on_fail`` a failed gate raises, so that a job that runs this exits with an error.
+    """
     movies = read_table(spark, tables, "movies")
     stage = table_ops.copy_table(movies.limit(0), fresh_table_name(spark, "movies_stage"))
     target = fresh_table_name(spark, "movies")
-    return quality.gated_load(spark, movies, stage, target, "movie_id")
+    return quality.gated_load(spark, movies, stage, target, "movie_id", raise_on_fail)
+
+
+def refresh_warehouse(spark: SparkSession, movies: DataFrame, ratings: DataFrame, tags: DataFrame,
+                      targets: dict[str, str]) -> DataFrame:
+    """Cleans the three staged tables, sets bad rows aside and rebuilds the movie report from the rest.
+
+    Equal rows are reduced to one.  Movies that still share an id are rejected, and so are ratings
+    and tags of movies that were not loaded.  ``targets`` names the tables to replace, by
+    ``movies``, ``ratings``, ``movie_tags`` and ``movie_stats``; rejected rows and their reason go to
+    ``<target>_rejected``.  Returns one row of counts per table.
+    """
+    counts = []
+
+    def load(name: str, staged: DataFrame, good_ids: DataFrame, reason: str) -> None:
+        target, rejected = targets[name], f"{targets[name]}_rejected"
+        distinct = staged.distinct()
+        _replace(distinct.join(good_ids, "movie_id", "left_semi").select(*staged.columns), target)
+        _replace(distinct.join(good_ids, "movie_id", "left_anti").select(*staged.columns, F.lit(reason).alias("reason")),
+                 rejected)
+        rows, loaded, aside = staged.count(), spark.table(target).count(), spark.table(rejected).count()
+        counts.append((name, rows, rows - loaded - aside, aside, loaded))
+
+    single = movies.distinct().groupBy("movie_id").agg(F.count("*").alias("n")).where("n = 1").select("movie_id")
+    load("movies", movies, single, "several movies have this id")
+    loaded_ids = spark.table(targets["movies"]).select("movie_id")
+    load("ratings", ratings, loaded_ids, "no such movie")
+    load("movie_tags", tags, loaded_ids, "no such movie")
+    _replace(movie_stats(*(spark.table(targets[t]) for t in ("movies", "ratings", "movie_tags"))), targets["movie_stats"])
+    counts.append(("movie_stats", None, None, None, spark.table(targets["movie_stats"]).count()))
+    return spark.createDataFrame(counts, "table_name string, staged bigint, repeated bigint, rejected bigint, loaded bigint")
+
+
+def _replace(rows: DataFrame, table: str) -> None:
+    rows.write.mode("overwrite").format("parquet").saveAsTable(table)
+
+
+def run_refresh_movie_warehouse(spark: SparkSession, tables: str, targets: dict[str, str] | None = None) -> DataFrame:
+    names = ("movies", "ratings", "movie_tags", "movie_stats")
+    return refresh_warehouse(spark, *_movie_tables(spark, tables),
+                             targets or {name: fresh_table_name(spark, name) for name in names})
+
+
+def run_partition_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Stores ratings by day and the statistics of each day; a second pass finds nothing left to compute."""
+    folder, stats = work_path(spark, "ratings_by_day"), work_path(spark, "ratings_stats")
+    day = F.floor(F.col("t_stamp") / 86400).cast("bigint")
+    (read_table(spark, tables, "ratings").select(*RATING_COLUMNS, day.alias("day")).hint("rebalance", "day")
+     .write.partitionBy("day").parquet(folder))
+    stored = spark.read.schema("user_id int, movie_id int, rating double, t_stamp decimal(12,0), day bigint").parquet(folder)
+    partition_stats.create_stats(spark, stored, "day", stats)
+    partition_stats.update_partition_stats(spark, stored, "day", stats)
+    return partition_stats.partition_stats(spark, stored, "day", stats)
 
 
 def load_with_rejects(stage: DataFrame, parent: DataFrame, key: str = "movie_id") -> DataFrame:
@@ -302,6 +357,28 @@ SELECT m.movie_id AS movieid, m.title AS movie_name,
 FROM r JOIN t USING (movie_id) JOIN movies m USING (movie_id)
 """
 
+_WAREHOUSE_SQL = """
+WITH m AS (SELECT DISTINCT * FROM movies), good AS (
+  SELECT * FROM m WHERE movie_id IN (SELECT movie_id FROM m GROUP BY movie_id HAVING count(*) = 1)
+), r AS (SELECT DISTINCT * FROM ratings), t AS (SELECT DISTINCT * FROM movie_tags),
+good_r AS (SELECT * FROM r WHERE movie_id IN (SELECT movie_id FROM good)),
+good_t AS (SELECT * FROM t WHERE movie_id IN (SELECT movie_id FROM good))
+"""
+
+REFRESH_WAREHOUSE_SQL = _WAREHOUSE_SQL + "UNION ALL ".join(
+    f"""SELECT '{name}', (SELECT count(*) FROM {name}), (SELECT count(*) FROM {name}) - (SELECT count(*) FROM {distinct}),
+       (SELECT count(*) FROM {distinct}) - (SELECT count(*) FROM {good}), (SELECT count(*) FROM {good})
+""" for name, distinct, good in (("movies", "m", "good"), ("ratings", "r", "good_r"), ("movie_tags", "t", "good_t"))) + """
+UNION ALL SELECT 'movie_stats', NULL, NULL, NULL, count(*) FROM (
+  SELECT DISTINCT movie_id, tag FROM good_t WHERE tag IS NOT NULL
+    AND movie_id IN (SELECT movie_id FROM good_r WHERE rating IS NOT NULL))
+"""
+
+PARTITION_STATS_SQL = "UNION ALL ".join(
+    f"""SELECT CAST(floor(t_stamp / 86400) AS BIGINT) AS day, '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}),
+       CAST(min({c}) AS DOUBLE), CAST(max({c}) AS DOUBLE) FROM ratings GROUP BY 1
+""" for c in RATING_COLUMNS)
+
 MOVIE_TOP_TAGS_SQL = """
 WITH r AS (SELECT movie_id, avg(rating) AS avg_rating FROM ratings GROUP BY movie_id HAVING avg(rating) IS NOT NULL),
 t AS (SELECT movie_id, tag, count(*) AS cnt FROM movie_tags WHERE tag IS NOT NULL GROUP BY movie_id, tag),

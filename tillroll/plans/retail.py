@@ -84,7 +84,7 @@ def sale_links(log: DataFrame, code: str, value_name: str, trim: bool = False) -
             .drop(f"{code}_emp"))
 
 
-def _link_condition(items: DataFrame, links: DataFrame, code: str):
+def link_condition(items: DataFrame, links: DataFrame, code: str):
     return ((items["store"] == links[f"{code}_store"]) & (items["lane"] == links[f"{code}_lane"])
             & (items["seq_num"] == links[f"{code}_seq"]) & (items["tx_date"] == links[f"{code}_date"]))
 
@@ -124,8 +124,8 @@ def sales_fact(log: DataFrame, stores: DataFrame, products: DataFrame, employees
     if check_promo_end:
         promo_cond = promo_cond & (promo_links["PP_date"] <= promo_dim["promo_end_date"])
     promo_ids = promo_links.join(promo_dim, promo_cond, "left")
-    sold = sold.join(loyalty_ids, _link_condition(sold, loyalty_ids, "LL"), "left")
-    sold = sold.join(promo_ids, _link_condition(sold, promo_ids, "PP"), "left")
+    sold = sold.join(loyalty_ids, link_condition(sold, loyalty_ids, "LL"), "left")
+    sold = sold.join(promo_ids, link_condition(sold, promo_ids, "PP"), "left")
 
     total = F.sum("amt").cast("decimal(18,2)") if decimal_amount else F.sum("amt")
     grouped = (sold.groupBy("tx_date", "store", "lane", "seq_num", "store_id", "product_id",
@@ -141,13 +141,11 @@ def sales_fact(log: DataFrame, stores: DataFrame, products: DataFrame, employees
 def append_fact(spark: SparkSession, fact: DataFrame, table: str | None = None) -> str:
     """Appends fact rows to a Parquet table partitioned by ``tx_date``; returns the table name.
 
-    Rows are range-partitioned on (tx_date, trans_id) first, so each task writes few day
-    folders and a very busy day is still split over several tasks.
+    Rows are rebalanced on ``tx_date`` first: Spark sizes the writing tasks by their data, so a day's
+    rows meet in few files and a very busy day is still split over several tasks.
     """
     name = table or fresh_table_name(spark, "sales_fact")
-    # An explicit count keeps AQE from merging the ranges into one writing task.
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (fact.select(*FACT_COLUMNS).repartitionByRange(writers, "tx_date", "trans_id")
+    (fact.select(*FACT_COLUMNS).hint("rebalance", "tx_date")
      .write.mode("append").format("parquet").partitionBy("tx_date").saveAsTable(name))
     return name
 
@@ -158,8 +156,7 @@ def append_fact_files(spark: SparkSession, fact: DataFrame, path: str) -> str:
     A folder write skips the catalog's partition bookkeeping; register it with
     ``CREATE TABLE ... USING parquet LOCATION`` and ``recoverPartitions`` when needed.
     """
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (fact.select(*FACT_COLUMNS).repartitionByRange(writers, "tx_date", "trans_id")
+    (fact.select(*FACT_COLUMNS).hint("rebalance", "tx_date")
      .write.mode("append").partitionBy("tx_date").parquet(path))
     return path
 
@@ -176,22 +173,22 @@ def _dims(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
             for name in ("pos_log", "stores", "products", "employees", "loyalty_members", "promotions")}
 
 
-def run_pos_sales_fact(spark: SparkSession, tables: str) -> DataFrame:
-    """Builds the sales fact from the log, appends it to a day-partitioned table and returns the table."""
+def run_pos_sales_fact(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Builds the sales fact from the log, appends it to the day-partitioned folder ``path`` and returns the new rows."""
     d = _dims(spark, tables)
     fact = sales_fact(d["pos_log"], d["stores"], d["products"], d["employees"],
                       d["loyalty_members"], d["promotions"])
-    return publish_fact(spark, fact)
+    return publish_fact(spark, fact, path)
 
 
-def run_pos_sales_fact_valid_promos(spark: SparkSession, tables: str) -> DataFrame:
+def run_pos_sales_fact_valid_promos(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """The fact with trimmed fields, a record-code lookup, decimal amounts and end-dated promotions."""
     d = _dims(spark, tables)
     fact = sales_fact(d["pos_log"], d["stores"], d["products"], d["employees"],
                       d["loyalty_members"], d["promotions"], trim=True,
                       trans_codes=read_table(spark, tables, "trans_codes"),
                       check_promo_end=True, decimal_amount=True)
-    return publish_fact(spark, fact)
+    return publish_fact(spark, fact, path)
 
 
 def export_frame(fact: DataFrame) -> DataFrame:
@@ -262,7 +259,6 @@ def write_routed(spark: SparkSession, routed: DataFrame) -> dict[str, str]:
         "PP": ["seq_num", "promo_cd"],
         "BB": ["seq_num", "tender", "field_a", "field_b"],
     }
-    routed = routed.checkpoint(eager=True)
     names = {}
     for code, cols in layouts.items():
         name = fresh_table_name(spark, f"pos_{code.lower()}")
@@ -274,7 +270,8 @@ def write_routed(spark: SparkSession, routed: DataFrame) -> dict[str, str]:
 
 
 def run_pos_route_records(spark: SparkSession, tables: str) -> DataFrame:
-    routed = route_records(read_table(spark, tables, "pos_log"))
+    """Parses the log once, writes the typed tables from the saved rows and returns those."""
+    routed = route_records(read_table(spark, tables, "pos_log")).checkpoint(eager=True)
     write_routed(spark, routed)
     return routed
 
@@ -292,18 +289,21 @@ def run_pos_log_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return spark.table(name)
 
 
+def typed_items(log: DataFrame) -> DataFrame:
+    """Well-formed item lines, one per position, with their fields typed but not trimmed."""
+    lines = pos.with_fields(pos.distinct_lines(log), trim=False)
+    return (lines.where((F.col("n_fields") == pos.FIELD_COUNT) & (F.col("code") == "TT"))
+            .select("log_file", "line_no", *pos.item_columns(F.col("f")))
+            .withColumn("t_stmp", pos.as_timestamp(F.col("t_stmp_text")))
+            .where(F.col("seq_num").isNotNull() & F.col("item_seq").isNotNull()
+                   & F.col("add_flg").isNotNull() & F.col("emp_num").isNotNull()
+                   & F.col("lane").isNotNull() & F.col("amt").isNotNull()
+                   & F.col("disc_amt").isNotNull() & F.col("t_stmp").isNotNull()))
+
+
 def sales_lines(log: DataFrame, stores: DataFrame) -> DataFrame:
     """Ungrouped well-formed item lines (fields as written) with their store and transaction id."""
-    f = F.col("f")
-    p = pos.positions("TT")
-    lines = pos.with_fields(pos.distinct_lines(log), trim=False)
-    items = (lines.where((F.col("n_fields") == pos.FIELD_COUNT) & (F.col("code") == "TT"))
-             .select("log_file", "line_no", *pos.item_columns(f))
-             .withColumn("t_stmp", pos.as_timestamp(F.col("t_stmp_text")))
-             .where(F.col("seq_num").isNotNull() & F.col("item_seq").isNotNull()
-                    & F.col("add_flg").isNotNull() & F.col("emp_num").isNotNull()
-                    & F.col("lane").isNotNull() & F.col("amt").isNotNull()
-                    & F.col("disc_amt").isNotNull() & F.col("t_stmp").isNotNull()))
+    items = typed_items(log)
     joined = items.join(stores.select("store_id", "store_num"), items["store"] == F.col("store_num"))
     return joined.select(
         "log_file", "line_no",
@@ -584,6 +584,11 @@ SELECT log_file, line_no, code AS trans_code, seq_num, store, emp_num, lane, t_s
 FROM r WHERE code IN ('TT', 'LL', 'PP', 'BB') AND n = 11 AND typed_ok
 """
 
+ROUTED_ITEMS_SQL = f"""
+SELECT log_file, line_no, seq_num, item_seq, product_cd, amt, disc_amt, add_flg, store, emp_num, lane, t_stmp
+FROM ({ROUTE_RECORDS_SQL}) WHERE trans_code = 'TT'
+"""
+
 SALES_LINES_SQL = f"""
 WITH lines AS ({_UNTRIMMED_LINES_SQL}), items AS (
   SELECT log_file, line_no, TRY_CAST(f[1] AS INTEGER) AS seq_num, TRY_CAST(f[3] AS INTEGER) AS item_seq,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # unquoted empty field (which the parser reports as this marker) reads as NULL
 # and a quoted empty field ("") reads as empty text.
 _ABSENT = "\u0000\u0001absent\u0001\u0000"
+HEADED_CSV = {"header": "true", "quote": '"', "escape": '"', "nullValue": _ABSENT, "emptyValue": ""}
 
 # A flat JSON object: braces around plain characters and complete string literals,
 # so braces inside strings do not end the object.
@@ -29,9 +30,7 @@ def read_csv_header(spark: SparkSession, path: str, schema=None, sep: str = ",",
     Commas and quotes inside quoted fields survive, ``""`` reads as empty text and an
     unquoted empty field as NULL.  Without a schema the types are inferred.
     """
-    reader = (spark.read.option("header", "true").option("sep", sep).option("quote", '"')
-              .option("escape", '"').option("nullValue", _ABSENT).option("emptyValue", "")
-              .option("multiLine", str(multiline).lower()))
+    reader = spark.read.options(**HEADED_CSV, sep=sep, multiLine=str(multiline).lower())
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)
