@@ -129,14 +129,12 @@ def classify(labelled: DataFrame, label: str, impute: bool) -> tuple[DataFrame,
     """Trains on doc_id % 5 != 0 and scores the rest; returns (scored test rows, test ROC AUC).
 
     Without ``impute``, test rows with an unseen category or a NULL feature are dropped.
-    With ``impute``, a NULL ``n_chars`` takes the training mean and a NULL or unseen
-    category falls into its own ``unknown`` bucket, so every test row is scored.
+    With ``impute``, a NULL ``n_chars`` takes the training mean, and NULL and unseen
+    categories share one bucket of unknown values, so every test row is scored.
     """
     rows = labelled.select("doc_id", "lang", "source", F.col("n_chars").cast("double").alias("n_chars"),
                            F.col(label).cast("double").alias("label"))
-    if impute:
-        rows = rows.fillna({"lang": "unknown", "source": "unknown"})
-    else:
+    if not impute:
         rows = rows.dropna(subset=["lang", "source", "n_chars"])
     is_test = F.col("doc_id") % 5 == 0
     train, test = rows.where(~is_test & F.col("label").isNotNull()), rows.where(is_test)

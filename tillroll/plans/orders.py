@@ -7,10 +7,11 @@ its lines carries return flag ``R``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import bands, scores
+from ..operators.relational import top_k
 from ..sources.tables import read_table
 
 
@@ -51,24 +52,26 @@ def top_profit_products(lineitem: DataFrame, orders: DataFrame, part: DataFrame,
                         customer: DataFrame | None = None, k: int = 5) -> DataFrame:
     """The ``k`` order lines whose part has the highest total profit over non-returned orders.
 
-    Part totals are an aggregate joined back to the lines (not a window over all lines of
-    a part), and the final ``orderBy().limit()`` runs as a per-partition top-k.
+    Parts are totalled first.  Every part has a line, so the ``k`` lines belong to parts whose total
+    is at least the ``k``-th highest; only lines of those parts are fetched.
     """
-    if customer is None:
-        lines = lineitem.join(orders.select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", "left_semi")
-        lines = lines.join(returned_orders(lineitem), "l_orderkey", "left_anti")
-    else:
-        lines = kept_lines(lineitem, orders, customer)
-    priced = lines.join(part.select(F.col("p_partkey").alias("l_partkey"), "p_retailprice"), "l_partkey")
-    priced = priced.withColumn(
-        "profit", F.col("l_extendedprice") * (1 - F.col("l_discount")) - F.col("l_quantity") * F.col("p_retailprice") / 10)
-    totals = priced.groupBy("l_partkey").agg(F.sum("profit").alias("product_profit"))
-    ranked = (priced.select("l_orderkey", "l_linenumber", "l_partkey").join(totals, "l_partkey")
-              .orderBy(F.desc("product_profit"), F.asc("l_orderkey"), F.asc("l_linenumber")).limit(k))
-    # The window numbers at most k rows, the output of the top-k above.
-    order = Window.orderBy(F.desc("product_profit"), F.asc("l_orderkey"), F.asc("l_linenumber"))
-    return ranked.select(F.row_number().over(order).alias("rank"),
-                         "l_orderkey", "l_linenumber", "l_partkey", "product_profit")
+    def sold(lines: DataFrame) -> DataFrame:
+        if customer is not None:
+            lines = order_lines(lines, orders, customer)
+        else:
+            lines = lines.join(orders.select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", "left_semi")
+        return lines.join(returned_orders(lineitem), "l_orderkey", "left_anti")
+
+    priced = sold(lineitem).join(part.select(F.col("p_partkey").alias("l_partkey"), "p_retailprice"), "l_partkey")
+    profit = F.col("l_extendedprice") * (1 - F.col("l_discount")) - F.col("l_quantity") * F.col("p_retailprice") / 10
+    totals = priced.groupBy("l_partkey").agg(F.sum(profit).alias("product_profit")).checkpoint()
+    first = totals.orderBy(F.desc("product_profit")).limit(k).collect()
+    if len(first) == k and first[-1].product_profit is not None:
+        totals = totals.where(F.col("product_profit") >= first[-1].product_profit)
+    lines = sold(lineitem.join(totals.select("l_partkey"), "l_partkey", "left_semi"))
+    return top_k(lines.select("l_orderkey", "l_linenumber", "l_partkey").join(totals, "l_partkey"), k,
+                 [F.desc("product_profit"), F.asc("l_orderkey"), F.asc("l_linenumber")]
+                 ).select("rank", "l_orderkey", "l_linenumber", "l_partkey", "product_profit")
 
 
 def run_top_profit_products(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:

@@ -1,3 +1,4 @@
+#!/usr/bin/env python3
 """Map script: reads access-log lines on stdin and prints the day of each line.
 
 The day is the text between the first '[' and the next ':' after it.  Lines

@@ -1,3 +1,4 @@
+#!/usr/bin/env python3
 """Reduce script: reads keys on stdin, grouped so equal keys are adjacent, and prints
 each key with the number of its lines, tab-separated."""
 
