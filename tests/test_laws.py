@@ -64,3 +64,14 @@ def test_imputing_classifier_scores_every_test_document(spark, tables):
     assert scored.count() == labelled.where(F.col("doc_id") % 5 == 0).count()
     accuracy = scored.where(F.col("toxic") == F.col("prediction")).count() / scored.count()
     assert accuracy >= _majority_share(scored, "toxic") - 0.02
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_quality_classifier_reports_its_area(spark, scale):
+    scored = ml.run_classify_quality(spark, data_dir(scale))
+    rows = scored.collect()
+    good, bad = ([r.probability for r in rows if r.quality == q] for q in (1, 0))
+    assert good and bad and all(r.prediction == (r.probability > 0.5) for r in rows)
+    area = sum((g > b) + (g == b) / 2 for g in good for b in bad) / (len(good) * len(bad))
+    assert scored.schema["probability"].metadata["area_under_roc"] == pytest.approx(area)
+    assert area >= 0.5 - max(0.05, 0.6 / min(len(good), len(bad)) ** 0.5)

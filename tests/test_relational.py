@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import text
-from tillroll.operators import relational
+from tillroll.operators import quality, relational
+from tillroll.plans import movies, retail
+from tillroll.session import fresh_table_name
 
 
 def test_group_totals_and_maxima(spark):
@@ -79,3 +81,23 @@ def test_statistics_keep_every_digit(spark):
     df = spark.createDataFrame([(1e-13, 1.25e30, -2.5e-5), (2.0, 3.0, 12345678.9)], "a double, b double, c double")
     found = {r.column_name: (r.min_value, r.max_value) for r in quality.column_stats(df).collect()}
     assert found == {"a": ("0.0000000000001", "2.0"), "b": ("3.0", "125" + "0" * 28 + ".0"), "c": ("-0.000025", "12345678.9")}
+
+
+def test_incomplete_load_is_refused(spark):
+    rows, target = spark.range(3), fresh_table_name(spark, "complete")
+    assert tuple(movies.load_if_complete(rows, 4, target).first()) == (4, 3, False)
+    with pytest.raises(quality.GateFailed):
+        movies.load_if_complete(rows, 4, target, raise_on_fail=True)
+    assert not spark.catalog.tableExists(target)
+    assert movies.load_if_complete(rows, 3, target).first().matches
+    assert spark.table(target).count() == 3
+
+
+def test_generated_sales_repeat_and_stay_in_range(spark):
+    products = spark.createDataFrame([("A",), ("B",), ("C",)], "product_code string")
+    rows = retail.generate_transactions(products, 500, seed=3).collect()
+    assert sorted(r.tx_id for r in rows) == list(range(1, 501))
+    assert {r.product_code for r in rows} == {"A", "B", "C"}
+    assert {r.qty for r in rows} == set(range(1, 11)) and all(1 <= r.amount <= 100 for r in rows)
+    assert sorted(rows) == sorted(retail.generate_transactions(products.repartition(3), 500, seed=3).collect())
+    assert sorted(rows) != sorted(retail.generate_transactions(products, 500, seed=4).collect())

@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
@@ -125,19 +125,20 @@ def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.select("doc_id", "lang", "source", "n_chars").join(labels, "doc_id")
 
 
-def classify(labelled: DataFrame, label: str, impute: bool) -> tuple[DataFrame, float]:
-    """Trains on doc_id % 5 != 0 and scores the rest; returns (scored test rows, test ROC AUC).
+def classify(labelled: DataFrame, label: str, is_test: Column, impute: bool) -> DataFrame:
+    """Trains on the rows outside ``is_test`` and returns ``doc_id, <label>, probability, prediction`` of the others.
 
     Without ``impute``, test rows with an unseen category or a NULL feature are dropped.
     With ``impute``, a NULL ``n_chars`` takes the training mean, and NULL and unseen
     categories share one bucket of unknown values, so every test row is scored.
+    The metadata of ``probability`` hold the test rows' area under the ROC curve as ``area_under_roc``,
+    unless they lack one of the two classes.
     """
     rows = labelled.select("doc_id", "lang", "source", F.col("n_chars").cast("double").alias("n_chars"),
-                           F.col(label).cast("double").alias("label"))
+                           F.col(label).cast("double").alias("label")).where("label IS NOT NULL")
     if not impute:
         rows = rows.dropna(subset=["lang", "source", "n_chars"])
-    is_test = F.col("doc_id") % 5 == 0
-    train, test = rows.where(~is_test & F.col("label").isNotNull()), rows.where(is_test)
+    train, test = rows.where(~is_test), rows.where(is_test)
     invalid = "keep" if impute else "skip"
     stages = [StringIndexer(inputCols=["lang", "source"], outputCols=["lang_ix", "source_ix"], handleInvalid=invalid),
               OneHotEncoder(inputCols=["lang_ix", "source_ix"], outputCols=["lang_vec", "source_vec"],
@@ -150,23 +151,25 @@ def classify(labelled: DataFrame, label: str, impute: bool) -> tuple[DataFrame,
                LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.0)]
     model: PipelineModel = Pipeline(stages=stages).fit(train)
     scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(scored.where(F.col("label").isNotNull()))
-    return scored, auc
+    found = {}
+    if scored.select("label").distinct().count() == 2:
+        found["area_under_roc"] = BinaryClassificationEvaluator(
+            labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(scored)
+    return scored.select("doc_id", F.col("label").cast("int").alias(label),
+                         F.col("probability").alias("probability", metadata=found),
+                         (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
 def run_classify_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Tests on every fifth run of twenty ids, as neighbouring documents differ in source."""
     labelled = labelled_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
-    scored, _ = classify(labelled, "quality", impute=False)
-    return scored.select("doc_id", F.col("label").cast("int").alias("quality"), "probability",
-                         (F.col("probability") > 0.5).cast("int").alias("prediction"))
+    return classify(labelled, "quality", F.floor(F.col("doc_id") / 20) % 5 == 0, impute=False)
 
 
 def run_classify_with_imputation(spark: SparkSession, tables: str) -> DataFrame:
+    """Tests on every fifth document, whatever its source."""
     labelled = labelled_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
-    scored, _ = classify(labelled, "toxic", impute=True)
-    return scored.select("doc_id", F.col("label").cast("int").alias("toxic"), "probability",
-                         (F.col("probability") > 0.5).cast("int").alias("prediction"))
+    return classify(labelled, "toxic", F.col("doc_id") % 5 == 0, impute=True)
 
 
 # The closed-form fit stated in DuckDB SQL over the tables (used by the tests).

@@ -329,25 +329,31 @@ def run_clone_table(spark: SparkSession, tables: str) -> DataFrame:
                        fresh_table_name(spark, "comedies"), "genres LIKE '%Comedy%'")
 
 
-def check_control_count(rows: DataFrame, declared: int, fail: bool = True) -> DataFrame:
-    """One row comparing the loaded row count with the declared one; raises on a mismatch."""
-    spark = rows.sparkSession
+def load_if_complete(rows: DataFrame, declared: int, target: str, raise_on_fail: bool = False) -> DataFrame:
+    """Writes ``rows`` to ``target`` only if there are as many as their sender declared.
+
+    Returns one row ``declared, actual, matches``; with ``raise_on_fail`` a mismatch raises ``GateFailed``.
+    """
     actual = rows.count()
-    report = spark.createDataFrame([(int(declared), int(actual), int(declared) == int(actual))],
-                                   "declared bigint, actual bigint, matches boolean")
-    if fail and declared != actual:
-        report.show()
-        raise quality.GateFailed(f"control count mismatch: declared {declared}, loaded {actual}")
-    return report
+    if actual == declared:
+        _replace(rows, target)
+    elif raise_on_fail:
+        raise quality.GateFailed(f"{declared} rows were declared for {target}, but {actual} arrived")
+    return rows.sparkSession.createDataFrame([(declared, actual, actual == declared)],
+                                             "declared bigint, actual bigint, matches boolean")
 
 
-def read_control_count(spark: SparkSession, path: str) -> int:
-    """The declared row count of a control file: one line holding the number of rows sent."""
-    return int(spark.read.text(path).first()[0].strip())
+def run_control_count_check(spark: SparkSession, tables: str, declared: int = 400, target: str | None = None,
+                            raise_on_fail: bool = False) -> DataFrame:
+    """Loads the ratings if their number is the one in the sender's control record (``declared``)."""
+    return load_if_complete(read_table(spark, tables, "ratings"), declared,
+                            target or fresh_table_name(spark, "ratings"), raise_on_fail)
 
 
 # The same results stated in DuckDB SQL over the tables (used by the tests).
 
+CONTROL_COUNT_SQL = "SELECT 400, count(*), count(*) = 400 FROM ratings"
+
 MOVIE_STATS_SQL = """
 WITH r AS (SELECT movie_id, avg(rating) AS a FROM ratings GROUP BY movie_id HAVING avg(rating) IS NOT NULL),
 t AS (SELECT movie_id, tag, count(*) AS c FROM movie_tags WHERE tag IS NOT NULL GROUP BY movie_id, tag)
