@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 from .common import stored
 
 
+def _least(pairs: DataFrame) -> DataFrame:
+    """``a, least``: each node's smallest neighbour.
+
+    It is stored, so that the join with ``pairs`` shuffles two plain tables.  Only then can Spark deal
+    the pairs of a node that holds a large share of them to several tasks.
+    """
+    return stored(pairs.groupBy("a").agg(F.min("b").alias("least")), "least")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node's larger neighbours are tied to the smallest one."""
     both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("least"))
-    return (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")))
+    return (both.where("b > a").join(_least(both), "a")
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node's smaller neighbours, and itself, are tied to the smallest one."""
-    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("least"))
-    return (down.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    """Every node's smaller neighbours, and itself, are tied to the smallest one; ``a > b`` in each edge."""
+    least = _least(edges)
+    return (edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
             .union(least))
 
 
@@ -37,6 +45,6 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before or state[0] == 0:
             break
         before = state
-        edges = stored(_small_star(_large_star(edges)).distinct(), "edges")
+        edges = stored(_small_star(stored(_large_star(edges), "stars")).distinct(), "edges")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select("b", "b").distinct())

@@ -124,7 +124,7 @@ def duplicate_groups(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFra
     roots = components(near_links(distinct.select("fingerprint"), distinct.count(), distance))
     grouped = stored(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
                      .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")), "groups")
-    first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    first = stored(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "first_ids")
     return grouped.join(first, "root").select("fingerprint", "root", "component_id")
 
 
