@@ -32,7 +32,7 @@ def rated_pairs(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             .select("user_id", "movie_id", F.coalesce("item", F.lit(UNLISTED)).alias("item"), "rating"))
 
 
-def fit_ratings(train: DataFrame, users: DataFrame, items: DataFrame, rank: int = 8, regularisation: float = 0.2,
+def fit_ratings(train: DataFrame, users: DataFrame, items: DataFrame, rank: int = 8, regularisation: float = 0.3,
                 seed: int = 1) -> tuple[ALSModel, float]:
     """Factors for all ``users`` (``user_id``) and ``items`` (``item``), and the mean rating they are relative to."""
     checkpoint_root(train.sparkSession)  # the fit cuts its lineage there
