@@ -123,6 +123,18 @@ def test_quality_verdicts(spark):
     assert quality_rules.quality_verdicts(docs, labels.limit(0)).where("kept").count() >= 1000
 
 
+def test_junk_is_rejected_in_every_language_with_enough_labels(spark):
+    """Of each language 250 good documents are labelled, of the last one only 100."""
+    names = ["aa", "bb", "cc", "dd", "few"]
+    made = [(name, good) for name in names for good in [True] * (100 if name == "few" else 250) + [False] * 20]
+    texts = [prose(i, 40) if good else prose(i, 40).replace(" ", "% ") for i, (_, good) in enumerate(made)]
+    docs = documents(spark, texts, lang=lambda i: made[i][0])
+    labels = spark.createDataFrame([(i, int(good), 0) for i, (_, good) in enumerate(made)], "doc_id long, quality int, toxic int")
+    kept = Counter(made[r.doc_id] for r in quality_rules.quality_verdicts(docs, labels).where("kept").collect())
+    assert all(kept[name, True] >= 0.98 * 250 and kept[name, False] == 0 for name in names[:4])
+    assert (kept["few", True], kept["few", False]) == (100, 20)
+
+
 @pytest.mark.parametrize("expression, names, permissive", [
     ("MIT", {"mit"}, True), ("GPL-3.0-only OR MIT", {"gpl-3", "mit"}, True), ("MIT AND GPL-2.0+", {"mit", "gpl-2"}, False),
     ("GPL-2.0 OR MIT AND (Apache-2.0 or GPL-3.0)", {"gpl-2", "mit", "apache-2", "gpl-3"}, True),

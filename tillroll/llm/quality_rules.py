@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs are chosen so that few good documents are lost.
 
 Documents are measured by counts of symbols, capitals, repeated lines and repeated words.
-For each rate and each stratum (here the language), labelled good documents decide how strict
-the rule may be: cutoffs are tried from lenient to strict, and one is accepted only while an exact
-binomial test rules out that it rejects more than the allowed share of good documents.  The
-allowed share is split over the rules, and the error level over all rules and strata
-(Bonferroni); testing in a fixed order needs no further correction.  A stratum with too few
-labels to prove anything gets no cutoff and keeps its documents.
+In each stratum (here the language), labelled good documents decide how strict the rules may be.
+All rules tighten together: a document's excess is the largest of its rates, each relative to its
+usual limit, and one cutoff for the excess sets all four limits.  Cutoffs are tried from lenient
+to strict, and one is accepted only while an exact binomial test rules out that it rejects more
+than the allowed share of good documents.  The error level is split over the strata (Bonferroni);
+testing in a fixed order needs no further correction.  A stratum with too few labels to prove
+anything gets no cutoff, and only the outright rules apply to its documents.
 """
 
 from __future__ import annotations
@@ -33,9 +34,12 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 COUNTS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_capitals": "long", "n_lines": "long",
           "n_dup_lines": "long", "n_repeat_words": "long"}
-#: Rates of the rules; the higher, the worse.  Rounded up to thousandths for the search of cutoffs.
+#: Rates of the rules; the higher, the worse.
 RATES = {"symbols": ("n_symbols", "word_chars"), "capitals": ("n_capitals", "word_chars"),
          "dup_lines": ("n_dup_lines", "n_lines"), "repeats": ("n_repeat_words", "n_words")}
+#: Usual limits of the rates, which fix how strict the rules are relative to each other.  One symbol
+#: in ten words is about 2% of the characters.
+USUAL_PERCENT = {"symbols": 2, "capitals": 30, "dup_lines": 30, "repeats": 30}
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -90,51 +94,51 @@ def strictest_cutoff(rates: np.ndarray, good: np.ndarray, share: float, level: f
     return int(rates[steps - 1]) if steps else None
 
 
-def _rate(rule: str) -> Column:
-    part, whole = (F.col("counts")[c] for c in RATES[rule])
-    return F.coalesce(F.ceil(1000 * part / F.nullif(whole, F.lit(0))), F.lit(0)).cast("int")
+def _excess() -> Column:
+    """The largest rate relative to its usual limit, rounded up to thousandths of the limit."""
+    counts = F.col("counts")
+    return F.greatest(*[
+        F.coalesce(F.ceil(100_000 * counts[part] / F.nullif(USUAL_PERCENT[rule] * counts[whole], F.lit(0))), F.lit(0))
+        for rule, (part, whole) in RATES.items()]).cast("int")
 
 
 def risk_controlled_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
                             share: float = FALSE_REJECTIONS, level: float = ERROR_LEVEL) -> DataFrame:
-    """``stratum`` with one cutoff per rule, in thousandths; NULL where nothing could be proven.
+    """``stratum, cutoff``: the highest excess that is kept; NULL where nothing could be proven.
 
     Uses every row of ``docs`` (``doc_id, counts`` and the stratum) that a label calls good.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_labelled")).distinct()
-    by_rate = (docs.select("doc_id", F.col(stratum).alias("stratum"),
-                           F.explode(F.create_map(*[x for r in RATES for x in (F.lit(r), _rate(r))])).alias("rule", "rate"))
-               .join(good, F.col("doc_id") == F.col("_labelled"), "left_semi")
-               .groupBy("stratum", "rule", "rate").agg(F.count("*").alias("good")))
-    by_rate = stored(by_rate, "good_rates")
-    tests = max(1, by_rate.select("stratum", "rule").distinct().count())
+    by_excess = (docs.select("doc_id", F.col(stratum).alias("stratum"), _excess().alias("excess"))
+                 .join(good, F.col("doc_id") == F.col("_labelled"), "left_semi")
+                 .groupBy("stratum", "excess").agg(F.count("*").alias("good")))
+    by_excess = stored(by_excess, "good_excesses")
+    # With fewer labels not even a cutoff that rejects none of them is proven: such strata take no part of the level.
+    fewest = math.log(level) / math.log1p(-share)
+    tests = max(1, by_excess.groupBy("stratum").agg(F.sum("good").alias("good")).where(F.col("good") >= fewest).count())
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        cutoff = strictest_cutoff(rows["rate"].to_numpy(), rows["good"].to_numpy(), share / len(RATES), level / tests)
-        return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], "rule": rows["rule"].iloc[:1], "cutoff": [cutoff]}
-                            ).astype({"cutoff": "Int64"})
+        cutoff = strictest_cutoff(rows["excess"].to_numpy(), rows["good"].to_numpy(), share, level / tests)
+        return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], "cutoff": [cutoff]}).astype({"cutoff": "Int64"})
 
-    chosen = by_rate.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff long")
-    return chosen.groupBy("stratum").pivot("rule", list(RATES)).agg(F.first("cutoff"))
+    return by_excess.groupBy("stratum").applyInPandas(choose, "stratum string, cutoff long")
 
 
 def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """``docs`` (with ``counts``, stored) with ``base_failed`` and ``kept``.
 
     A document fails outright with under 20 words or over 30% repeated words.  Others are kept
-    if no rate is above its stratum's cutoff.  NULL and empty texts fail; a NULL stratum is a
+    unless their excess is above their stratum's cutoff.  NULL and empty texts fail; a NULL stratum is a
     stratum of its own; labels without a document, and repeated labels, change nothing.
     """
     cutoffs = stored(risk_controlled_cutoffs(docs, labels, stratum), "quality_cutoffs")
-    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), F.struct(*RATES).alias("_cutoffs"))
+    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff"))
     counts = F.col("counts")
     failed = (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MOST_REPEATED_PERCENT * counts.n_words)
-    above = F.lit(False)
-    for rule in RATES:
-        above = above | F.coalesce(_rate(rule) > F.col("_cutoffs")[rule], F.lit(False))
+    above = F.coalesce(_excess() > F.col("_cutoff"), F.lit(False))
     return (docs.join(cutoffs, docs[stratum].eqNullSafe(cutoffs["_stratum"]), "left")
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ~above)
-            .drop("_stratum", "_cutoffs"))
+            .drop("_stratum", "_cutoff"))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
