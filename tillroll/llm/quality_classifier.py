@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import id_remainder, labelled_sample, per_text
+from .common import id_remainder, labelled_sample, per_text, stored
 
-#: Training uses at most so many labelled documents, and of each at most so many passages, evenly spread.
+#: Training uses at most so many labelled documents, fewer if their texts are longer than so many bytes
+#: together.  Of each it uses all passages, as any one may decide the label.
 TRAINING_DOCUMENTS = 5000
-TRAINING_PASSAGES = 32
+TRAINING_BYTES = 150_000_000
 PASSAGE_BYTES = 1000
 THRESHOLD = 0.3
 
@@ -103,13 +104,19 @@ class AttentionModel:
         return float(self.forward(encode_passages(text), np.array([0]))["score"][0])
 
 
-def train(labelled: DataFrame, most: int = TRAINING_PASSAGES) -> AttentionModel | None:
+def fitting(labelled: DataFrame, most: int = TRAINING_BYTES) -> DataFrame:
+    """``labelled`` (with ``doc_id, text``), or whole documents drawn from it that have about ``most`` bytes together."""
+    size = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size <= most:
+        return labelled
+    return labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < int((1 << 30) * most / size))
+
+
+def train(labelled: DataFrame) -> AttentionModel | None:
     """A model from ``text, quality`` (1 good, 0 bad); None if there are no rows."""
 
     def bag(text: str | None) -> tuple[bytes]:
-        rows = encode_passages(text)
-        chosen = np.linspace(0, len(rows) - 1, min(len(rows), most)).astype(int)
-        return (rows[chosen].astype(np.float16).tobytes(),)
+        return (encode_passages(text).astype(np.float16).tobytes(),)
 
     features = _PAIRS + 2
     rows = (labelled.select("quality", per_text(lambda: bag, {"rows": "binary"})(F.col("text")).alias("bag"))
@@ -134,7 +141,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Labels of documents that are held out are not used.  NULL and empty texts are one empty passage.
     """
     known = labels.where((id_remainder("doc_id", 5) != 0) & F.col("quality").isNotNull()).select("doc_id", "quality")
-    model = train(labelled_sample(docs, known, TRAINING_DOCUMENTS))
+    model = train(fitting(stored(labelled_sample(docs, known, TRAINING_DOCUMENTS), "quality_training")))
     return (docs.select("doc_id", F.coalesce(id_remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
                         quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
