@@ -81,6 +81,16 @@ def test_urls_match_plain_rules(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_plain_patterns_fit_capitals_and_domain_rules_do_not(spark):
+    rules = urls.rule_table(spark, [("a.org/Fr/", "allow")], ["^casino^", "/Cart/"])
+    expected = {"http://b.org/Casino/1": "block", "http://b.org/CASINO": "block", "http://b.org/cart/": "block",
+                "http://b.org/CaRT/x": "block", "http://b.org/Casinos/": "allow", "http://A.org/Fr/casino/": "allow",
+                "http://a.org/fr/Casino/": "block"}
+    pages = spark.createDataFrame(list(enumerate(expected)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def slow_repeats(words):
     runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     times = Counter(runs)

@@ -1,9 +1,9 @@
 """Judging URLs by pattern rules that are looked up, not tried one by one.
 
 A rule is a text in which ``*`` stands for anything and ``^`` for the edge of a word; ``||`` at its
-start ties it to the host or any parent domain, otherwise it may fit anywhere in host and path.  Each rule is filed under
-the rarest of its literal tokens, measured over the URLs at hand.  A URL's tokens fetch the
-rules filed under them, and only those are compiled and run.  A rule without a whole literal
+start ties it to the host or any parent domain, otherwise it may fit anywhere in host and path, in
+capitals or not.  Each rule is filed under the rarest of its literal tokens, measured over the URLs
+at hand.  A URL's tokens fetch the rules filed under them, and only those are compiled and run.  A rule without a whole literal
 token is filed under the empty token, which every URL has, so no rule is lost.
 """
 
@@ -35,7 +35,9 @@ def url_path(url: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("([A-Za-z0-9]+)"), F.lit(1)))
+    """The different tokens of a text, as written and with A-Z lower-cased."""
+    found = F.regexp_extract_all(text, F.lit("([A-Za-z0-9]+)"), F.lit(1))
+    return F.array_union(found, F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit("([A-Za-z0-9]+)"), F.lit(1)))
 
 
 def rule_table(spark: SparkSession, domains: list[tuple[str, str]] = DOMAIN_RULES,
@@ -55,10 +57,11 @@ def rule_index(rules: DataFrame, seen: DataFrame) -> DataFrame:
     literal = F.regexp_replace(F.regexp_replace("pattern", r"([\\.\[\]{}()+?^$|*])", r"\\$1"), r"\\\*", ".*")
     literal = F.regexp_replace(literal, r"\\\^", r"(?:^|[^A-Za-z0-9]|\$)")
     anchored = F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), F.substring(literal, 5, 1 << 30))
-    whole = F.regexp_extract_all("pattern", F.lit(r"(?<![A-Za-z0-9*])(?<!^)([A-Za-z0-9]+)(?=[^A-Za-z0-9*])"), F.lit(1))
+    filed = F.when(F.col("pattern").startswith("||"), F.col("pattern")).otherwise(F.translate("pattern", _UPPER, _LOWER))
+    whole = F.regexp_extract_all(filed, F.lit(r"(?<![A-Za-z0-9*])(?<!^)([A-Za-z0-9]+)(?=[^A-Za-z0-9*])"), F.lit(1))
     ranked = rules.select(
         "*", F.row_number().over(Window.orderBy(F.col("rule").isNotNull(), F.length("pattern"), "pattern")).alias("rank"),
-        F.when(F.col("pattern").startswith("||"), anchored).otherwise(F.concat(F.lit("(?s)"), literal)).alias("regex"),
+        F.when(F.col("pattern").startswith("||"), anchored).otherwise(F.concat(F.lit("(?si)"), literal)).alias("regex"),
         F.when(F.size(whole) > 0, whole).otherwise(F.array(F.lit(""))).alias("own"))
     rarest = Window.partitionBy("rank").orderBy("urls", "token")
     return (ranked.withColumn("token", F.explode("own")).join(seen, "token", "left").na.fill(0, ["urls"])
