@@ -19,7 +19,9 @@ _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97
 
 _ARROW = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary(),
           "array<long>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary()),
-          "array<string>": pa.list_(pa.string())}
+          "array<string>": pa.list_(pa.string()),
+          "array<struct<start:long,length:long,period:long>>":
+              pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "length", "period")]))}
 
 
 def plain_words(text: str | None) -> list[bytes]:

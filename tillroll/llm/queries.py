@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
 from . import (decontamination, language, language_model, licenses, mixing, quality_classifier, quality_rules, simhash,
-               toxicity, urls)
+               toxicity, urls, vector_codes)
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +57,8 @@ def run_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity categories."""
     return toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def run_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as four bytes, and what that loses."""
+    return vector_codes.vector_codes(read_table(spark, folder, "embeddings"))
