@@ -29,18 +29,19 @@ def test_lexicon_holds_the_band(spark, articles):
 
 
 def test_edited_texts_stay_alike(spark, articles):
-    docs = documents(spark, articles)
-    pairs = [(i, text, " ".join(text.split()[:-3] + ["more", "words"]), (i + 1) % len(articles)) for i, text in enumerate(articles)]
-    rows = lexicon_prints.edit_report(spark.createDataFrame(pairs, "doc_id long, text string, edited string, next_id long"),
-                                      lexicon_prints.lexicon(docs, rarest=0.005, commonest=0.5)).collect()
+    known = lexicon_prints.lexicon(documents(spark, articles), rarest=0.005, commonest=0.5)
+    pairs = [(i, text, " ".join(text.split()[:-3] + ["more", "words"]), articles[i - 1]) for i, text in enumerate(articles)]
+    docs = spark.createDataFrame(pairs, "doc_id long, text string, edited string, other string")
+    rows = lexicon_prints.edit_report(lexicon_prints.with_prints(docs, known, prints="text", next_prints="other"), known).collect()
     assert len(rows) == len(articles)
     assert sum(r.near_edited for r in rows) / len(rows) > 0.8 and sum(r.near_next for r in rows) / len(rows) < 0.1
 
 
 def test_equal_texts_and_odd_rows(spark):
-    docs = documents(spark, ODD, ids=ODD_IDS)
+    docs = documents(spark, ODD, ids=ODD_IDS).withColumn("edited", F.col("text"))
     known = lexicon_prints.lexicon(docs)
-    pairs = docs.withColumn("edited", F.col("text")).withColumn("next_id", F.lit(5)).withColumn("prints", F.lit("own"))
+    pairs = lexicon_prints.with_prints(docs.withColumn("fixed", F.lit("Same, same text here")), known,
+                                       prints="text", next_prints="fixed")
     rows = lexicon_prints.edit_report(pairs, known).collect()
     assert len(rows) == len(ODD) and all(r.fingerprint == r.edited_fingerprint and r.near_edited == 1.0 for r in rows)
     assert [r.near_next for r in rows if r.doc_id == 5] == [1.0, 1.0]

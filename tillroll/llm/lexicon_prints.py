@@ -5,8 +5,8 @@ documents have them nor so rare that one edit loses them.  A text's distinct ter
 sorted, and hashed again once for each of several random subsets of that lexicon; texts that agree
 in a subset share its hash.  The likeness of two texts is the share of subsets in which they agree.
 
-Subsets come in sizes, each half the size before.  A text uses the two in which it has about one
-term, so that short and long texts survive edits alike.  The lexicon is held as one byte per slot
+The lexicon is halved, at random, until a part holds few enough terms, and some of the parts are the
+subsets.  A text uses the two sizes at which it has about one term in a part, so that short and long texts survive edits alike.  The lexicon is held as one byte per slot
 of a hash table of fixed size, so what is sent to the workers does not grow with the corpus.
 """
 
@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
-
 #: Kept terms are in at least one of a thousand documents, and at most in one of ten.
 RAREST, COMMONEST = 0.001, 0.1
 SUBSETS = 16
@@ -51,13 +49,15 @@ def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, commone
     return bytes(filled.agg(F.unhex(F.array_join(F.array_sort(F.collect_list("row"))["digits"], ""))).first()[0])
 
 
-def _subset_hashes(terms: Column, level: Column) -> Column:
-    """A hash of the terms in each subset of a size; NULL where a text has none."""
-    rest = F.call_function("shiftleft", F.lit(1).cast("long"), level) - 1
+def _part(term: Column, level: Column) -> Column:
+    """Which of the ``2**level`` parts of the lexicon a term belongs to."""
+    return term.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), level) - 1)
+
 
+def _subset_hashes(terms: Column, level: Column) -> Column:
+    """A hash of the terms in each of the first parts; NULL where a text has none."""
     def one(subset: Column) -> Column:
-        held = F.filter(terms, lambda t: F.xxhash64(t, subset).bitwiseAND(rest) == 0)
-        return F.nullif(F.xxhash64(held), F.xxhash64(F.array().cast("array<bigint>")))
+        return F.nullif(F.hash(F.filter(terms, lambda t: _part(t, level) == subset)), F.hash(F.array().cast("array<bigint>")))
 
     return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one)
 
@@ -65,26 +65,27 @@ def _subset_hashes(terms: Column, level: Column) -> Column:
 def with_prints(docs: DataFrame, known: bytes, **texts: str) -> DataFrame:
     """``docs`` with a fingerprint for each text column: ``with_prints(docs, lexicon(docs), prints="text")``.
 
-    A fingerprint is a struct of ``level`` (how often the subsets were halved), ``large`` and ``small``
+    A fingerprint is a struct of ``level`` (how often the lexicon was halved), ``large`` and ``small``
     (hashes for the subsets of that size and the next).  A text without a term in the lexicon uses all
     its terms, and equal texts always have equal fingerprints; NULL counts as an empty text.
     """
     slots = F.lit(known)
     for name, text in texts.items():
-        # One column after the other, so that the terms are computed once.
+        level = F.col(f"{name}.level")
+        # One column after the other, so that no step is computed twice.
         docs = (docs.withColumn(name, term_hashes(F.col(text)))
                 .withColumn(name, F.struct(F.col(name).alias("all"),
                                            F.filter(name, lambda t: F.substring(slots, (_slot(t) + 1).cast("int"), F.lit(1))
                                                     == F.lit(b"\x01")).alias("known")))
                 .withColumn(name, F.array_sort(F.when(F.size(f"{name}.known") > 0, F.col(f"{name}.known"))
                                                .otherwise(F.col(f"{name}.all"))))
+                .withColumn(name, F.struct(F.floor(F.log2(F.greatest(F.size(name), F.lit(1)))).cast("int").alias("level"),
+                                           F.col(name).alias("terms")))
                 .withColumn(name, F.struct(
-                    F.floor(F.log2(F.greatest(F.size(name), F.lit(1)))).cast("int").alias("level"),
-                    F.col(name).alias("terms")))
-                .withColumn(name, F.struct(
-                    F.col(f"{name}.level"),
-                    _subset_hashes(F.col(f"{name}.terms"), F.col(f"{name}.level")).alias("large"),
-                    _subset_hashes(F.col(f"{name}.terms"), F.col(f"{name}.level") + 1).alias("small"))))
+                    level, F.filter(f"{name}.terms", lambda t: _part(t, level) < SUBSETS).alias("large"),
+                    F.filter(f"{name}.terms", lambda t: _part(t, level + 1) < SUBSETS).alias("small")))
+                .withColumn(name, F.struct(level, _subset_hashes(F.col(f"{name}.large"), level).alias("large"),
+                                           _subset_hashes(F.col(f"{name}.small"), level + 1).alias("small"))))
     return docs
 
 
@@ -111,18 +112,13 @@ def printed(name: str) -> Column:
 def edit_report(docs: DataFrame, known: bytes) -> DataFrame:
     """How alike each document's fingerprint is to that of its edited text and of another document.
 
-    Needs ``doc_id, text, edited, next_id``, and a lexicon.  NULL texts count as
-    empty, other columns are ignored, and an empty table gives no rows.  Where several rows share an id,
-    the smallest fingerprint of that id is compared; without a document of that id ``near_next`` is NULL.
+    Needs ``doc_id, text, prints, edited, next_prints``, where the fingerprints come from the lexicon
+    ``known``.  NULL texts count as empty, other columns are ignored, repeated rows stay rows of their
+    own, and an empty table gives no rows.
     """
-    made = with_prints(docs.select("doc_id", "text", "edited", "next_id"), known,
-                       prints="text", edited_prints="edited")
-    rows = stored(made.select("doc_id", "next_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
-                              F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), "prints",
-                              "edited_prints"), "prints")
-    others = rows.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("prints").alias("next_prints"))
-    return (rows.join(others, "next_id", "left")
-            .select("doc_id", "n_chars", "edited_sha256", printed("prints").alias("fingerprint"),
-                    printed("edited_prints").alias("edited_fingerprint"),
-                    likeness("prints", "edited_prints").alias("near_edited"),
-                    F.when(F.col("next_prints").isNotNull(), likeness("prints", "next_prints")).alias("near_next")))
+    made = with_prints(docs.select("doc_id", "text", "edited", "prints", "next_prints"), known, edited_prints="edited")
+    return made.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+                       F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
+                       printed("prints").alias("fingerprint"), printed("edited_prints").alias("edited_fingerprint"),
+                       likeness("prints", "edited_prints").alias("near_edited"),
+                       likeness("prints", "next_prints").alias("near_next"))
