@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import partition_stats
 from tillroll.operators import tables as table_ops
 from tillroll.operators.numbering import consecutive_ids
-from tillroll.plans import benchmark, retail, sales
+from tillroll.plans import benchmark
 from tillroll.session import fresh_table_name
 from tillroll.sources import formats
 from tillroll.sources.tables import read_table
@@ -88,9 +88,10 @@ def test_only_changed_partitions_are_summarised_again(spark, tmp_path):
     assert got == {(1, "v", 2, 0, 1, 1.5, 1.5), (2, "v", 2, 1, 1, 7.0, 7.0), (None, "v", 1, 0, 1, 3.0, 3.0)}
 
 
-def test_late_lines_replace_only_the_days_they_change(spark, tables):
-    """A second load without new lines changes nothing."""
-    log, dims = read_table(spark, tables, "pos_log"), [read_table(spark, tables, d) for d in sales.DIMENSIONS]
-    table = retail.append_fact(spark, retail.sales_fact(log.where("received_at < '2025-12-25'"), *dims))
-    assert sales.load_new_sales(spark, table, log, dims, "2025-12-25").count() > 0
-    assert sales.load_new_sales(spark, table, log, dims, "2025-12-25").count() == 0
+def test_replaced_partitions_have_few_files(spark):
+    """Rows of every partition come from all of many tasks."""
+    name = table_ops.copy_table(spark.range(400).selectExpr("id", "id % 4 AS part"), fresh_table_name(spark, "parts"), ["part"])
+    table_ops.update_where(spark, name, "id % 3 = 0", {"id": "id + 1000"}, "part")
+    table_ops.replace_partitions(spark, name, spark.range(0, 900, 1, 30).selectExpr("id", "id % 3 AS part"), "part", [0, 1, 2])
+    files = spark.table(name).select("part", "_metadata.file_path").distinct().groupBy("part").count().collect()
+    assert spark.table(name).count() == 1000 and all(r["count"] <= 2 for r in files)

@@ -32,29 +32,23 @@ FACT_KEY = ["trans_id", "store_id", "product_id", "loyalty_member_id", "promo_co
 # Parsing for the sales fact
 # ---------------------------------------------------------------------------
 
-def sale_lines(log: DataFrame, trim: bool = False) -> DataFrame:
-    """11-field TT, LL and PP lines with their split fields, from the distinct log lines.
-
-    Items, loyalty and promotion lines are all defined from this one frame, whose
-    de-duplicating aggregate is the same subtree in every branch, so Spark scans the log
-    and shuffles it once and reuses that exchange.
-    """
-    lines = pos.with_fields(pos.distinct_lines(log), trim)
-    return (lines.where((F.col("n_fields") == pos.FIELD_COUNT) & F.col("code").isin("TT", "LL", "PP"))
+def sale_lines(lines: DataFrame, trim: bool = False) -> DataFrame:
+    """11-field TT, LL and PP lines with their split fields, from log lines that hold each position once."""
+    return (pos.with_fields(lines, trim).where((F.col("n_fields") == pos.FIELD_COUNT) & F.col("code").isin("TT", "LL", "PP"))
             .select("log_file", "line_no", "code", "f"))
 
 
-def fact_items(log: DataFrame, trim: bool = False, decimal_amount: bool = False) -> DataFrame:
+def fact_items(lines: DataFrame, trim: bool = False, decimal_amount: bool = False) -> DataFrame:
     """Item lines for the fact: 11 fields, code TT, integer seq_num/emp_num/lane, numeric amt.
 
     With ``trim`` every field is trimmed first; with ``decimal_amount`` amt is read as
-    decimal(18,2).  Re-delivered lines count once.
+    decimal(18,2).
     """
     f = F.col("f")
     p = pos.positions("TT")
     amt_text = pos.field(f, p["amt"])
     amt = amt_text.try_cast("decimal(18,2)") if decimal_amount else pos.as_double(amt_text)
-    return (sale_lines(log, trim)
+    return (sale_lines(lines, trim)
             .where(F.col("code") == "TT")
             .select(pos.as_int(pos.field(f, p["seq_num"])).alias("seq_num"),
                     pos.field(f, p["product_cd"]).alias("product_cd"),
@@ -67,11 +61,11 @@ def fact_items(log: DataFrame, trim: bool = False, decimal_amount: bool = False)
                    & F.col("lane").isNotNull() & F.col("amt").isNotNull()))
 
 
-def sale_links(log: DataFrame, code: str, value_name: str, trim: bool = False) -> DataFrame:
+def sale_links(lines: DataFrame, code: str, value_name: str, trim: bool = False) -> DataFrame:
     """LL or PP lines reduced to (sale key, value): the loyalty card or promotion code of a sale."""
     f = F.col("f")
     p = pos.positions(code)
-    return (sale_lines(log, trim)
+    return (sale_lines(lines, trim)
             .where(F.col("code") == code)
             .select(pos.as_int(pos.field(f, p["seq_num"])).alias(f"{code}_seq"),
                     pos.field(f, p["store"]).alias(f"{code}_store"),
@@ -99,13 +93,26 @@ def sales_fact(log: DataFrame, stores: DataFrame, products: DataFrame, employees
     the loyalty card and the promotion of a sale are optional (left joins).  Voids and
     discounts are not netted: ``amount`` is the gross sum of ``amt`` and ``qty`` the line count.
     ``check_promo_end`` keeps a promotion only when the sale day is on or before its end date.
+
+    Items, loyalty and promotion lines all come from one de-duplicating aggregate, so Spark scans
+    the log and shuffles it once and reuses that exchange.
     """
-    items = fact_items(log, trim=trim, decimal_amount=decimal_amount)
+    return fact_of_lines(pos.distinct_lines(log), stores, products, employees, loyalty, promotions, trim=trim,
+                         trans_codes=trans_codes, check_promo_end=check_promo_end, decimal_amount=decimal_amount)
+
+
+def fact_of_lines(lines: DataFrame, stores: DataFrame, products: DataFrame, employees: DataFrame,
+                  loyalty: DataFrame, promotions: DataFrame, *, trim: bool = False,
+                  trans_codes: DataFrame | None = None, check_promo_end: bool = False,
+                  decimal_amount: bool = False) -> DataFrame:
+    """``sales_fact`` for log lines that hold each position once, such as those of a stored log."""
+    items = fact_items(lines, trim=trim, decimal_amount=decimal_amount)
     if trans_codes is not None:
-        codes = trans_codes.select(F.trim("trans_code").alias("trans_code") if trim else "trans_code")
-        items = items.join(codes.where(F.col("trans_code") == "TT"), how="left_semi")
-    loyalty_links = sale_links(log, "LL", "loyalty_cd", trim=trim)
-    promo_links = sale_links(log, "PP", "promo_cd", trim=trim)
+        code = F.trim("trans_code") if trim else F.col("trans_code")
+        if trans_codes.where(code == "TT").isEmpty():
+            items = items.where(F.lit(False))
+    loyalty_links = sale_links(lines, "LL", "loyalty_cd", trim=trim)
+    promo_links = sale_links(lines, "PP", "promo_cd", trim=trim)
 
     store_dim = stores.select("store_id", "store_num")
     product_dim = products.select("product_id", "product_code")
@@ -213,23 +220,6 @@ def run_export_sales_fact_jdbc(spark: SparkSession, tables: str, url: str | None
     return rows
 
 
-def run_rerun_sales_fact_days(spark: SparkSession, tables: str, days: list[str] | None = None) -> DataFrame:
-    """Writes the whole fact, then rebuilds only the listed days and overwrites just those partitions."""
-    d = _dims(spark, tables)
-
-    def build(log: DataFrame) -> DataFrame:
-        return sales_fact(log, d["stores"], d["products"], d["employees"],
-                          d["loyalty_members"], d["promotions"])
-
-    name = append_fact(spark, build(d["pos_log"]))
-    if days is None:
-        first = spark.table(name).agg(F.min("tx_date").alias("lo"), F.max("tx_date").alias("hi")).first()
-        days = [v for v in (first["lo"], first["hi"]) if v is not None]
-    rebuilt = build(d["pos_log"]).where(F.col("tx_date").isin(*days))
-    table_ops.replace_partitions(spark, name, rebuilt.select(*FACT_COLUMNS), "tx_date", days)
-    return spark.table(name).select(*FACT_COLUMNS)
-
-
 # ---------------------------------------------------------------------------
 # Routing, quarantine and keys
 # ---------------------------------------------------------------------------
@@ -377,23 +367,6 @@ def run_pos_register_ids(spark: SparkSession, tables: str) -> DataFrame:
 # Sales reports
 # ---------------------------------------------------------------------------
 
-def last_week_product_sales(log: DataFrame, products: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
-    """Item count and amount per product over the seven days ending on ``as_of``."""
-    end = F.to_date(F.lit(as_of))
-    items = (routed_items(log)
-             .where((F.to_date("t_stmp") >= F.date_sub(end, 6)) & (F.to_date("t_stmp") <= end)))
-    joined = items.join(products.select("product_id", "product_code"),
-                        items["product_cd"] == F.col("product_code"))
-    return (joined.groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("items"), F.sum("amt").alias("amount"))
-            .select(F.col("product_id").cast("bigint"), F.col("items").cast("bigint"), "amount"))
-
-
-def run_last_week_product_sales(spark: SparkSession, tables: str, as_of: str = "2025-12-31") -> DataFrame:
-    return last_week_product_sales(read_table(spark, tables, "pos_log"),
-                                   read_table(spark, tables, "products"), as_of)
-
-
 def employee_sales_totals(log: DataFrame, employees: DataFrame) -> DataFrame:
     """Item count and sales amount per employee id (voids included), with name and store."""
     per_number = (routed_items(log).groupBy("emp_num")
