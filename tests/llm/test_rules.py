@@ -2,10 +2,12 @@
 
 import math
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, ODD_IDS, documents, prose
 from tillroll.llm import licenses, mixing, quality_rules, urls
@@ -51,7 +53,9 @@ def test_mix_reaches_targets(spark):
 def test_mix_keeps_columns_and_takes_empty_tables(spark):
     docs = documents(spark, [prose(i, 30) for i in range(60)])
     mixed = mixing.mix_documents(docs)
-    assert mixed.columns == [c for c in docs.columns] and set(r.copies for r in mixed.collect()) <= {1, 2}
+    assert sorted(mixed.columns) == sorted(docs.columns) and set(r.copies for r in mixed.collect()) <= {1, 2}
+    clashing = docs.withColumn("_plan", F.lit("own")).withColumn("_source", F.lit("own")).withColumn("_mix", F.lit("own"))
+    assert {(r._plan, r._source, r._mix) for r in mixing.mix_documents(clashing).collect()} == {("own",) * 3}
     assert mixing.mix_sizes(docs.limit(0)).count() == 0
 
 
@@ -127,6 +131,9 @@ def test_quality_verdicts(spark):
                                    "doc_id long, quality int, toxic int")
     rows = quality_rules.quality_verdicts(docs, labels).collect()
     assert len(rows) == 1000 + len(ODD)
+    assert list(rows[0].asDict())[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                          "base_failed", "kept"]
+    assert all(r.base_failed == (r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words) for r in rows)
     assert sum(r.kept for r in rows if r.n_words == 40 and not r.n_symbols) >= 0.98 * 900
     kept = quality_rules.keep_good(docs, labels)
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in rows)
@@ -150,12 +157,25 @@ def test_junk_is_rejected_in_every_language_with_enough_labels(spark):
     ("GPL-2.0 OR MIT AND (Apache-2.0 or GPL-3.0)", {"gpl-2", "mit", "apache-2", "gpl-3"}, True),
     ("GPL-2.0-only WITH Classpath-exception-2.0", {"gpl-2"}, False)])
 def test_license_expressions(expression, names, permissive):
-    assert licenses.evaluate(expression) == (names, permissive)
+    parts, end = licenses.expression_at(expression, 0)
+    assert end == len(expression) and licenses.evaluate(parts) == (names, permissive)
 
 
-@pytest.mark.parametrize("broken", ["", "MIT OR", "(MIT", "MIT)", "OR MIT", "MIT MIT", "()"])
-def test_malformed_expressions(broken):
-    assert licenses.evaluate(broken) is None
+@pytest.mark.parametrize("text, names", [
+    ("", None), ("MIT OR", {"mit"}), ("(MIT", None), ("MIT)", {"mit"}), ("OR MIT", None), ("MIT MIT", {"mit"}), ("()", None),
+    ("MIT and then some text", {"mit"}), ("see the file COPYING", None), ("MIT OR see", {"mit"}), ("LicenseRef-Own-1 AND ISC", {"licenseref-own-1", "isc"}),
+    ("BSD-3-Clause\nOR MIT", {"bsd-3-clause"}), ("MIT WITH care", {"mit"}), ("mitigation", None)])
+def test_only_known_licences_are_read(text, names):
+    found = licenses.tagged_expressions(f"// SPDX-License-Identifier: {text}")
+    assert found == [] if names is None else [n for n, _ in found] == [names]
+
+
+def test_tag_before_a_long_line():
+    started = time.perf_counter()
+    for words in ("and then some text ", "MIT OR ", "( ", "MIT AND (ISC OR "):
+        text = "SPDX-License-Identifier: MIT OR " + words * 100_000
+        assert licenses.tagged_expressions(text)[0][0] >= {"mit"}
+    assert time.perf_counter() - started < 4
 
 
 def test_license_scan(spark):

@@ -84,6 +84,9 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their own columns."""
+    """The documents that hold no benchmark item, with their own columns, whatever their names.
+
+    NULL and empty texts hold nothing and stay, as do repeated rows.
+    """
     leaks = stored(found_leaks(docs, items).select(F.col("text_key").alias("_leaked")).distinct(), "leaks")
-    return docs.join(leaks, text_key() == F.col("_leaked"), "left_anti")
+    return docs.join(leaks, text_key() == leaks["_leaked"], "left_anti")

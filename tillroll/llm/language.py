@@ -8,7 +8,6 @@ digits and ASCII punctuation say little about the language and are levelled firs
 
 from __future__ import annotations
 
-import re
 
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -27,7 +26,6 @@ CODER = {"window_log": 17, "hash_log": 15, "chain_log": 15, "search_log": 3, "mi
 MIN_MARGIN = 0.005
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
@@ -68,7 +66,7 @@ def language_of(text: Column, dictionaries: dict[str, bytes], min_margin: float
             coders[lang] = zstandard.ZstdCompressor(dict_data=own, compression_params=settings).compress
 
         def predict(text: str | None) -> tuple[str, float, float, bool]:
-            if not coders or text is None or not _LETTER.search(text):
+            if not coders or text is None or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0, 0.0, False
             data = levelled(text)
             blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
@@ -89,7 +87,11 @@ def learned_dictionaries(docs: DataFrame) -> dict[str, bytes]:
 
 
 def predicted_languages(docs: DataFrame) -> DataFrame:
-    """Every document's ``doc_id, held_out, lang_pred, score, margin, accepted``."""
+    """Every document's ``doc_id, held_out, lang_pred, score, margin, accepted``; needs ``doc_id, text, lang``.
+
+    NULL and letterless texts are ``und``.  A row without an id is learned from and not held out, repeated
+    rows get the same answer, other columns are ignored, and an empty table gives no rows.
+    """
     guess = language_of(F.col("text"), learned_dictionaries(docs))
     return (docs.select("doc_id", F.coalesce(id_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
                         guess.alias("guess"))
@@ -97,6 +99,9 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known(docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognised, with their own columns."""
+    """The documents whose language is recognised, with their own columns, whatever their names.
+
+    NULL and letterless texts go.
+    """
     guess = language_of(F.col("text"), learned_dictionaries(docs))
     return docs.where(guess["accepted"])

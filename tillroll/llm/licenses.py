@@ -30,8 +30,18 @@ PERMISSIVE = frozenset({"mit", "apache-2", "bsd-2-clause", "bsd-3-clause", "isc"
 #: Confidence in a document's licence: a machine-readable tag is certain, a notice may quote another work.
 TAG_SCORE, NOTICE_SCORE = 1.0, 0.9
 
-_EXPRESSION = re.compile(r"(?i)spdx-license-identifier:[ \t]*([A-Za-z0-9.+() \t:-]+)")
-_PART = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+#: Families of licence identifiers.  A version and ``-only``, ``-or-later`` or ``+`` may follow.
+FAMILIES = (
+    "0bsd afl agpl apache apsl artistic blueoak bsd bsl busl cc-by cc-by-nc cc-by-nc-nd cc-by-nc-sa cc-by-nd cc-by-sa "
+    "cc0 cddl cecill cpl curl ecl efl elastic epl eupl fsfap ftl gfdl gpl hpnd ijg intel ipl isc json lgpl libpng lppl "
+    "mit mit-0 mpl ms-pl ms-rl mulanpsl ncsa ofl openssl osl php pddl postgresql psf python qpl ruby sspl tcl unicode "
+    "unlicense upl vim w3c wtfpl x11 zlib zpl").split()
+#: A listed licence, a licence that a document defines itself, or an exception to a licence.
+_KNOWN = re.compile(rf"(?i)(?:{'|'.join(sorted(FAMILIES, key=len, reverse=True))})"
+                    r"(?:-[\d.]+)?(?:-clause)?(?:-only|-or-later|\+)?|(?:documentref-[a-z0-9.-]+:)?licenseref-[a-z0-9.-]+")
+_EXCEPTION = re.compile(r"(?i)[a-z0-9.+-]*-(?:exception|note)[a-z0-9.+-]*")
+_TAG_START = re.compile(r"(?i)spdx-license-identifier:")
+_PART = re.compile(r"[ \t]*([()]|[A-Za-z0-9.+:-]+)")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 FIELDS = {"n_words": "long", "n_base": "long", "first_word": "long", "last_word": "long", "base_labels": "string",
@@ -44,62 +54,73 @@ def license_label(identifier: str) -> str:
     return re.sub(r"-[\d.]+$", "", label) if label.startswith("cc") else re.sub(r"(\.0)+$", "", label)
 
 
-def postfix(expression: str) -> list[str] | None:
-    """The expression's parts with each operator after its operands; None if it is malformed."""
-    out, waiting, operand_next = [], [], True
-    for part in _PART.findall(expression):
-        word = part.lower()
-        if part == "(" and operand_next:
-            waiting.append("(")
-        elif part == ")" and not operand_next:
-            while waiting and waiting[-1] != "(":
+def expression_at(text: str, at: int) -> tuple[list[str], int]:
+    """The parts of the longest complete licence expression from ``at`` on, and where it ends.
+
+    Reading stops at the first part that does not fit, so text behind an expression costs nothing.
+    """
+    parts, whole, end, depth, operand_next = [], 0, at, 0, True
+    while match := _PART.match(text, at):
+        part, word = match[1], match[1].lower()
+        if operand_next and part == "(" and parts[-1:] != ["with"]:
+            depth += 1
+        elif operand_next and (_EXCEPTION if parts[-1:] == ["with"] else _KNOWN).fullmatch(part):
+            operand_next = False
+        elif not operand_next and part == ")" and depth:
+            depth -= 1
+        elif not operand_next and word in _BINDS:
+            operand_next = True
+        else:
+            break
+        at = match.end()
+        parts.append(word if word in _BINDS else part)
+        if not operand_next and not depth:
+            whole, end = len(parts), at
+    return parts[:whole], end
+
+
+def postfix(parts: list[str]) -> list[str]:
+    """The parts of a complete expression with each operator after its operands."""
+    out, waiting = [], []
+    for part in parts:
+        if part == "(":
+            waiting.append(part)
+        elif part == ")":
+            while waiting[-1] != "(":
                 out.append(waiting.pop())
-            if not waiting:
-                return None
             waiting.pop()
-        elif word in _BINDS and not operand_next:
-            while waiting and _BINDS.get(waiting[-1], 0) >= _BINDS[word]:
+        elif part in _BINDS:
+            while waiting and _BINDS.get(waiting[-1], 0) >= _BINDS[part]:
                 out.append(waiting.pop())
-            waiting.append(word)
-            operand_next = True
-        elif operand_next and part not in "()" and word not in _BINDS:
-            out.append(part)
-            operand_next = False
+            waiting.append(part)
         else:
-            return None
-    return None if operand_next or "(" in waiting else out + waiting[::-1]
+            out.append(part)
+    return out + waiting[::-1]
 
 
-def evaluate(expression: str) -> tuple[set[str], bool] | None:
-    """The licences an expression names, and whether permissive ones suffice; None if malformed.
+def evaluate(parts: list[str]) -> tuple[set[str], bool]:
+    """The licences a complete expression names, and whether permissive ones suffice.
 
     An exception after ``WITH`` only adds permissions, so its licence decides.
     """
-    parts = postfix(expression)
-    if parts is None:
-        return None
     held: list[tuple[set[str], bool]] = []
-    for part in parts:
+    for part in postfix(parts):
         if part not in _BINDS:
             label = license_label(part)
             held.append(({label}, label in PERMISSIVE))
             continue
         (right, right_ok), (left, left_ok) = held.pop(), held.pop()
-        held.append({"or": (left | right, left_ok or right_ok), "and": (left | right, left_ok and right_ok),
-                     "with": (left, left_ok)}[part])
+        if part != "with":
+            left |= right
+            left_ok = left_ok or right_ok if part == "or" else left_ok and right_ok
+        held.append((left, left_ok))
     return held[0]
 
 
 def tagged_expressions(text: str) -> list[tuple[set[str], bool]]:
-    """What the tags in a text say.  Words after a complete expression are not part of it."""
-    found = []
-    for match in _EXPRESSION.finditer(text):
-        parts = match[1].split()
-        while parts and (value := evaluate(" ".join(parts))) is None:
-            parts.pop()
-        if parts:
-            found.append(value)
-    return found
+    """What the tags in a text say; tags without a known licence say nothing."""
+    found = (expression_at(text, tag.end())[0] for tag in _TAG_START.finditer(text))
+    return [evaluate(parts) for parts in found if parts]
 
 
 def scanner():

@@ -132,5 +132,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     A column of that name is replaced.
     """
     sized = stored(docs.select("source", word_count().alias("size"), draw("doc_id", "text").alias("draw")), "mix_sizes")
-    return (with_mix(docs, mix_plan(sized), draw("doc_id", "text")).where("_mix.copies > 0")
-            .withColumn("copies", F.col("_mix.copies")).drop("_mix"))
+    # Packed, so that no column of a document can clash with those of the plan.
+    rows = docs.select("source", draw("doc_id", "text").alias("draw"), F.struct(*docs.columns).alias("row"))
+    own = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "copies"]
+    return with_mix(rows, mix_plan(sized), F.col("draw")).where("_mix.copies > 0").select(*own, "_mix.copies")

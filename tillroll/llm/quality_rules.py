@@ -144,8 +144,9 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFra
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's counts, ``base_failed`` and ``kept``; needs ``doc_id, text, lang``."""
     counts = stored(measured(docs.select("doc_id", "lang", "text")).drop("text"), "quality_counts")
-    return judged(counts, labels).select(
-        "doc_id", *[f"counts.{c}" for c in COUNTS], "base_failed", "kept")
+    further = [c for c in COUNTS if c in ("n_capitals", "n_lines")]
+    return judged(counts, labels).select("doc_id", *[f"counts.{c}" for c in COUNTS if c not in further], "base_failed", "kept",
+                                         *[f"counts.{c}" for c in further])
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
