@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "pos_log", "stores",
           "employees", "products", "loyalty_members", "promotions", "trans_codes", "movies", "ratings",
-          "movie_tags", "movie_changes", "web_log", "embeddings", "documents", "labels", "drivers", "timesheet"]
+          "movie_tags", "movie_changes", "web_log", "embeddings", "documents", "labels", "drivers", "timesheet",
+          "agent_sessions"]
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:

@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from tests.test_plans import plan_text
 from tillroll.operators import partition_stats
 from tillroll.operators import tables as table_ops
 from tillroll.operators.numbering import consecutive_ids
@@ -79,11 +80,13 @@ def test_only_changed_partitions_are_summarised_again(spark, tmp_path):
                         .partitionBy("day").parquet(folder))
     add([(1.5, 1), (1.5, 1), (None, 2), (3.0, None)])
     partition_stats.create_stats(spark, read(), "day", stats)
-    computed = partition_stats.update_partition_stats(spark, read(), "day", stats)
+    computed = partition_stats.update_partition_stats(spark, folder, read(), "day", stats)
     assert sorted(computed, key=str) == [1, 2, None]
-    assert partition_stats.update_partition_stats(spark, read(), "day", stats) == []
+    assert partition_stats.update_partition_stats(spark, folder, read(), "day", stats) == []
+    listing = partition_stats.file_versions(spark, folder, "day", "bigint")
+    assert listing.count() == 3 and "content" not in plan_text(listing).split("Physical Plan")[1]
     add([(7.0, 2)])
-    assert partition_stats.update_partition_stats(spark, read(), "day", stats) == [2]
+    assert partition_stats.update_partition_stats(spark, folder, read(), "day", stats) == [2]
     got = {tuple(r) for r in partition_stats.partition_stats(spark, read(), "day", stats).collect()}
     assert got == {(1, "v", 2, 0, 1, 1.5, 1.5), (2, "v", 2, 1, 1, 7.0, 7.0), (None, "v", 1, 0, 1, 3.0, 3.0)}
 

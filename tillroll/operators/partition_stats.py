@@ -30,20 +30,19 @@ def summarise(rows: DataFrame, partition: str) -> DataFrame:
         F.count("value").alias("distinct_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 
-def file_versions(table: DataFrame, partition: str) -> DataFrame:
-    """One row per partition with ``version``, a hash of its files."""
-    files = table.select(partition, *[F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")])
-    return files.distinct().groupBy(partition).agg(
-        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
-        .cast("string").alias("version"))
+def file_versions(spark: SparkSession, folder: str, partition: str, kind: str) -> DataFrame:
+    """One row per partition with ``version``, a hash of its files; the files are listed, not opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+    return (files.select(F.col(partition).cast(kind).alias(partition), F.xxhash64("path", "length", "modificationTime").alias("file"))
+            .groupBy(partition).agg(F.sum(F.col("file").cast("decimal(38,0)")).cast("string").alias("version")))
 
 
-def update_partition_stats(spark: SparkSession, table: DataFrame, partition: str, stats: str) -> list:
+def update_partition_stats(spark: SparkSession, folder: str, table: DataFrame, partition: str, stats: str) -> list:
     """Brings the statistics in the folder ``stats`` up to date; returns the partitions that were computed.
 
-    ``table`` is read from files partitioned by ``partition``.  ``stats`` must exist (``create_stats``).
+    ``table`` is read from the Parquet files in ``folder``, which are partitioned by ``partition``.  ``stats`` must exist (``create_stats``).
     """
-    versions = file_versions(table, partition)
+    versions = file_versions(spark, folder, partition, table.schema[partition].dataType.simpleString())
     known = read_stats(spark, table, partition, stats).select(F.col(partition).alias("_p"), F.col("version").alias("_v"))
     same = versions[partition].eqNullSafe(known["_p"]) & (versions["version"] == known["_v"])
     changed = versions.join(known, same, "left_anti").collect()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import partition_stats, quality
 from ..operators import tables as table_ops
-from ..session import fresh_table_name, work_path
+from ..session import few_listing_tasks, fresh_table_name, work_path
 from ..sources.tables import read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "t_stamp"]
@@ -95,6 +95,40 @@ def run_movie_avg_rating(spark: SparkSession, tables: str) -> DataFrame:
     return merge_rating_partials(rating_partials(read_table(spark, tables, "ratings")))
 
 
+def add_ratings(spark: SparkSession, table: str, new: DataFrame) -> DataFrame:
+    """Adds the partials of new ratings to those in ``table``; returns the movies rated, with their mean before and after.
+
+    The partials of each load are appended and merged when read, so no stored row is rewritten and
+    no earlier rating is read.
+    """
+    added = rating_partials(new).checkpoint()
+    if not added.isEmpty():
+        before = spark.table(table).join(added, "movie_id", "left_semi").checkpoint()
+        table_ops.insert_rows(spark, table, added)
+        both = before.withColumn("old", F.lit(True)).unionByName(added.withColumn("old", F.lit(False)))
+    else:
+        both = added.withColumn("old", F.lit(False))
+    old = lambda c: F.coalesce(F.sum(F.when(F.col("old"), F.col(c))), F.lit(0)).alias(f"{c}_before")
+    merged = both.groupBy("movie_id").agg(old("n"), old("total"), F.sum("n").alias("n_after"), F.sum("total").alias("total_after"))
+    mean = lambda when: F.when(F.col(f"n_{when}") > 0, F.col(f"total_{when}") / F.col(f"n_{when}")).alias(f"avg_{when}")
+    return merged.select("movie_id", "n_before", mean("before"), "n_after", mean("after"))
+
+
+def run_update_movie_averages(spark: SparkSession, tables: str, since: int = 1766620800, table: str | None = None) -> DataFrame:
+    """Adds the ratings from ``since`` (epoch seconds) on to ``table``, which is first built from all others if not given."""
+    ratings = read_table(spark, tables, "ratings")
+    new = F.coalesce(F.col("t_stamp") >= since, F.lit(False))
+    table = table or table_ops.copy_table(rating_partials(ratings.where(~new)), fresh_table_name(spark, "rating_totals"))
+    return add_ratings(spark, table, ratings.where(new))
+
+
+UPDATE_MOVIE_AVERAGES_SQL = """
+WITH r AS (SELECT movie_id, rating, coalesce(t_stamp >= 1766620800, false) AS new FROM ratings)
+SELECT movie_id, count(rating) FILTER (NOT new), avg(rating) FILTER (NOT new), count(rating), avg(rating)
+FROM r GROUP BY movie_id HAVING bool_or(new)
+"""
+
+
 def apply_changes(target: DataFrame, changes: DataFrame, key: str = "movie_id",
                   flag: str = "iud_flag") -> tuple[DataFrame, DataFrame]:
     """Applies an insert/update/delete feed; returns ``(table_after, rejected_changes)``.
@@ -181,10 +215,11 @@ def run_partition_stats(spark: SparkSession, tables: str) -> DataFrame:
     day = F.floor(F.col("t_stamp") / 86400).cast("bigint")
     (read_table(spark, tables, "ratings").select(*RATING_COLUMNS, day.alias("day")).hint("rebalance", "day")
      .write.partitionBy("day").parquet(folder))
-    stored = spark.read.schema("user_id int, movie_id int, rating double, t_stamp decimal(12,0), day bigint").parquet(folder)
-    partition_stats.create_stats(spark, stored, "day", stats)
-    partition_stats.update_partition_stats(spark, stored, "day", stats)
-    return partition_stats.partition_stats(spark, stored, "day", stats)
+    with few_listing_tasks(spark):
+        stored = spark.read.schema("user_id int, movie_id int, rating double, t_stamp decimal(12,0), day bigint").parquet(folder)
+        partition_stats.create_stats(spark, stored, "day", stats)
+        partition_stats.update_partition_stats(spark, folder, stored, "day", stats)
+        return partition_stats.partition_stats(spark, stored, "day", stats)
 
 
 def load_with_rejects(stage: DataFrame, parent: DataFrame, key: str = "movie_id") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,18 @@ def build_session(master: str = "local[*]", app: str = "tillroll", shuffle_parti
     return spark
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession):
+    """Within the block, folders with very many sub-folders are listed by one task per core, not per sub-folder."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Marker for "no value" while reading CSV: it never occurs in real text, so an
 # unquoted empty field (which the parser reports as this marker) reads as NULL
@@ -36,6 +37,29 @@ def read_csv_header(spark: SparkSession, path: str, schema=None, sep: str = ",",
     return reader.schema(schema).csv(path)
 
 
+def read_csv_with_rejects(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+    """Every record of a headless CSV file: its typed columns, or ``record`` and ``reason`` if it does not fit.
+
+    ``reason`` is ``field_count`` or ``bad_value``, and ``record`` the text as in the file.  Store the
+    result before reading parts of it: Spark checks only the columns that are asked for.
+    """
+    options = HEADED_CSV | {"header": "false", "columnNameOfCorruptRecord": "record", "mode": "PERMISSIVE"}
+    names = StructType.fromDDL(schema).names
+    rows = spark.read.options(**options, multiLine=str(multiline).lower(), lineSep="\n").schema(f"{schema}, record string").csv(path)
+    # As text any value fits, so what still does not has the wrong number of fields.
+    as_text = F.from_csv("record", ", ".join(f"`{n}` string" for n in names) + ", record string", options)
+    reason = F.when(F.col("record").isNotNull(), F.when(as_text["record"].isNotNull(), "field_count").otherwise("bad_value"))
+    return rows.select(*[F.when(F.col("record").isNull(), F.col(n)).alias(n) for n in names], "record", reason.alias("reason"))
+
+
+def load_csv_with_rejects(spark: SparkSession, path: str, schema: str, table: str, errors: str) -> DataFrame:
+    """Appends the good records of a CSV file to ``table`` and the others, with the reason, to ``errors``; returns both."""
+    rows = read_csv_with_rejects(spark, path, schema).checkpoint()
+    rows.where("record IS NULL").drop("record", "reason").write.mode("append").format("parquet").saveAsTable(table)
+    rows.where("record IS NOT NULL").select("record", "reason").write.mode("append").format("parquet").saveAsTable(errors)
+    return rows
+
+
 def read_csv_drop_malformed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows that fit ``schema``; others, also those with too few or too many fields, are dropped.
 
