@@ -25,7 +25,7 @@ def test_lexicon_holds_the_band(spark, articles):
     held = Counter(w for text in articles for w in set(text.split()))
     band = [w for w, n in held.items() if 2 <= n <= 200]
     slots = spark.createDataFrame([(w,) for w in band], "w string").select(lexicon_prints._slot(F.xxhash64("w")))
-    assert set(known) == {0, 1} and {i for i, flag in enumerate(known) if flag} == {r[0] for r in slots.collect()}
+    assert {7 * i + bit for i, byte in enumerate(known) for bit in range(8) if byte >> bit & 1} == {r[0] for r in slots.collect()}
 
 
 def test_edited_texts_stay_alike(spark, articles):

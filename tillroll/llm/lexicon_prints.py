@@ -6,7 +6,7 @@ sorted, and hashed again once for each of several random subsets of that lexicon
 in a subset share its hash.  The likeness of two texts is the share of subsets in which they agree.
 
 The lexicon is halved, at random, until a part holds few enough terms, and some of the parts are the
-subsets.  A text uses the two sizes at which it has about one term in a part, so that short and long texts survive edits alike.  The lexicon is held as one byte per slot
+subsets.  A text uses the two sizes at which it has about one term in a part, so that short and long texts survive edits alike.  The lexicon is held as one bit per slot
 of a hash table of fixed size, so what is sent to the workers does not grow with the corpus.
 """
 
@@ -20,7 +20,9 @@ RAREST, COMMONEST = 0.001, 0.1
 SUBSETS = 16
 #: The lexicon has a million slots.  As a document has a few hundred distinct terms, tens of thousands
 #: of terms are in the band, so about one term in twenty outside it is taken for one inside.
-_SLOT_BITS, _CELL_BITS = 20, 8
+_SLOT_BITS = 20
+#: Slots in a byte.  Without the eighth bit a byte is an ASCII character, whose number SQL can read.
+_IN_BYTE = 7
 
 _NO_TERM = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -36,19 +38,25 @@ def _slot(term: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, commonest: float = COMMONEST) -> bytes:
-    """A byte for each slot: 1 if it holds a term of the band, else 0."""
+    """A bit for each slot: 1 if it holds a term of the band, else 0."""
     total = docs.count()
     terms = (docs.select(F.explode(term_hashes(F.col(text))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
              .where(F.col("n").between(rarest * total, commonest * total)))
-    held = (terms.groupBy(F.shiftright(_slot(F.col("term")), _CELL_BITS).alias("cell"))
-            .agg(F.collect_set(_slot(F.col("term")) % (1 << _CELL_BITS)).alias("held")))
-    digits = F.transform(F.sequence(F.lit(0), F.lit((1 << _CELL_BITS) - 1)),
-                         lambda i: F.when(F.array_contains("held", i.cast("long")), "01").otherwise("00"))
-    cells = docs.sparkSession.range(1 << (_SLOT_BITS - _CELL_BITS)).withColumnRenamed("id", "cell")
-    filled = cells.join(held, "cell", "left").select(F.struct("cell", F.array_join(digits, "").alias("digits")).alias("row"))
+    slot = _slot(F.col("term"))
+    bit = F.call_function("shiftleft", F.lit(1), (slot % _IN_BYTE).cast("int"))
+    held = terms.groupBy(F.floor(slot / _IN_BYTE).alias("place")).agg(F.bit_or(bit).alias("bits"))
+    places = docs.sparkSession.range((1 << _SLOT_BITS) // _IN_BYTE + 1).withColumnRenamed("id", "place")
+    digits = F.lpad(F.hex(F.coalesce("bits", F.lit(0))), 2, "0").alias("digits")
+    filled = places.join(held, "place", "left").select(F.struct("place", digits).alias("row"))
     return bytes(filled.agg(F.unhex(F.array_join(F.array_sort(F.collect_list("row"))["digits"], ""))).first()[0])
 
 
+def _in_lexicon(term: Column, known: Column) -> Column:
+    slot = _slot(term)
+    byte = F.substring(known, (F.floor(slot / _IN_BYTE) + 1).cast("int"), F.lit(1))
+    return F.getbit(F.ascii(byte.cast("string")).cast("long"), (slot % _IN_BYTE).cast("int")) == 1
+
+
 def _part(term: Column, level: Column) -> Column:
     """Which of the ``2**level`` parts of the lexicon a term belongs to."""
     return term.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), level) - 1)
@@ -75,8 +83,7 @@ def with_prints(docs: DataFrame, known: bytes, **texts: str) -> DataFrame:
         # One column after the other, so that no step is computed twice.
         docs = (docs.withColumn(name, term_hashes(F.col(text)))
                 .withColumn(name, F.struct(F.col(name).alias("all"),
-                                           F.filter(name, lambda t: F.substring(slots, (_slot(t) + 1).cast("int"), F.lit(1))
-                                                    == F.lit(b"\x01")).alias("known")))
+                                           F.filter(name, lambda t: _in_lexicon(t, slots)).alias("known")))
                 .withColumn(name, F.array_sort(F.when(F.size(f"{name}.known") > 0, F.col(f"{name}.known"))
                                                .otherwise(F.col(f"{name}.all"))))
                 .withColumn(name, F.struct(F.floor(F.log2(F.greatest(F.size(name), F.lit(1)))).cast("int").alias("level"),
