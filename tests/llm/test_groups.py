@@ -3,6 +3,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, ODD_IDS, documents, prose
 from tillroll.llm import decontamination, simhash
@@ -63,6 +64,27 @@ def test_masks_keep_every_close_pair():
             assert any(not flips & m for m in masks)
 
 
+def test_crowded_buckets_are_split(spark, monkeypatch):
+    """One family of near copies fills a bucket; split, it gives the same groups in smaller buckets."""
+    draw = random.Random(3)
+    base = draw.getrandbits(63)
+    family = {base ^ sum(1 << b for b in draw.sample(range(14, 63), 9)) for _ in range(900)}
+    prints = sorted(family | {p ^ 5 for p in list(family)[:200]} | {draw.getrandbits(63) for _ in range(100)})
+    distinct = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+
+    def groups_and_largest():
+        kept = simhash.buckets(distinct, len(prints)).groupBy("mask", "agreed").count().agg({"count": "max"}).first()[0]
+        links = simhash.near_links(distinct, len(prints)).collect()
+        return roots(prints, [(r.a, r.b) for r in links]), kept
+
+    whole, largest = groups_and_largest()
+    monkeypatch.setattr(simhash, "CROWDED", 100)
+    split, rest = groups_and_largest()
+    close = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4]
+    assert split == whole == roots(prints, close)
+    assert largest >= 900 and rest < largest / 2
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = [prose(1, 200), prose(1, 200), prose(2, 200), None, ""]
     docs = documents(spark, texts, ids=[4, 4, 3, None, None])
@@ -72,6 +94,25 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.count() == 3
 
 
+def test_a_phrase_shared_by_many_items_makes_no_candidates(spark):
+    opening = "which of the following statements best describes the idea that"
+    items = spark.createDataFrame([(i, f"{opening} {prose(i, 15)}") for i in range(1000)], "item_id long, text string")
+    docs = documents(spark, [f"{prose(5000, 200)} {opening} {prose(5001, 200)}", f"{opening} {prose(7, 15)}"])
+    minima = decontamination.item_minima(decontamination.item_shingles(items))
+    held = docs.select("doc_id", F.explode(decontamination.shingles(decontamination.plain_words())).alias("shingle"))
+    assert {(r.doc_id, r.item) for r in held.join(minima, "shingle").select("doc_id", "item").distinct().collect()} == {
+        (1, r.item) for r in decontamination.item_shingles(items).where("item_id = 7").collect()}
+    assert [(r.doc_id, r.item_id) for r in decontamination.leaked_items(docs, items).collect()] == [(1, 7)]
+
+
+def test_groups_and_leaks_of_empty_tables(spark):
+    none = documents(spark, ["a"]).limit(0)
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    assert simhash.near_duplicates(none).count() == simhash.one_of_each(none).count() == 0
+    assert decontamination.leaked_items(none, items).count() == decontamination.without_leaks(none, items).count() == 0
+    assert decontamination.without_leaks(documents(spark, ["a"]), items.limit(0)).count() == 1
+
+
 def slow_leaks(docs, items):
     import re
 

@@ -1,6 +1,7 @@
 """Mixing, URL rules, quality rules and licences against plain restatements."""
 
 import math
+import random
 import re
 import time
 from collections import Counter, defaultdict
@@ -95,6 +96,34 @@ def test_plain_patterns_fit_capitals_and_domain_rules_do_not(spark):
     assert [found[i] for i in range(len(expected))] == list(expected.values())
 
 
+def test_a_long_rule_table_gives_the_verdicts_of_trying_each_rule(spark):
+    draw = random.Random(4)
+    names = sorted({"".join(draw.choices("abcdefghij", k=draw.randint(3, 5))) for _ in range(20_000)})
+    shapes = ["^{}^", "/{}/", "||{}.org/", "{}*{}", "/{}-{}^", "||{}.net/{}/"]
+    rows = []
+    for i in range(50_000):
+        pattern = draw.choice(shapes[:3] if i % 50 else shapes).format(draw.choice(names), draw.choice(names))
+        rows.append((pattern, draw.choice(["block", "allow"]), pattern[2:] if pattern.startswith("||") else None))
+    urls_seen = [f"http://{draw.choice(['', 'w.'])}{draw.choice(names)}.{draw.choice(['org', 'net'])}/{draw.choice(names)}"
+                 f"{draw.choice('-/')}{draw.choice(names)}{draw.choice(['', '/', '/x'])}" for _ in range(60)]
+
+    def fits(pattern, site):
+        host = pattern.startswith("||")
+        body = re.escape(pattern[2:] if host else pattern).replace(r"\*", ".*").replace(r"\^", "(?:^|[^A-Za-z0-9]|$)")
+        return re.search(r"^(?:[^/]*\.)?" + body if host else body, site, re.S if host else re.S | re.I)
+
+    rules = spark.createDataFrame(rows + rows[:5] + [(None, "block", None)], "pattern string, verdict string, rule string")
+    found = urls.judge_urls(spark.createDataFrame(list(enumerate(urls_seen)), "page_id long, url string"), rules)
+    expected = {}
+    for pattern, verdict, rule in set(rows):
+        for i, url in enumerate(urls_seen):
+            if fits(pattern, url[7:]):
+                expected[i] = max(expected.get(i, ()), (rule is not None, len(pattern), pattern, verdict == "allow"))
+    assert len(expected) > 20
+    assert {r.page_id: (r.pattern, r.verdict) for r in found.collect()} == {
+        i: (expected[i][2], "allow" if expected[i][3] else "block") if i in expected else (None, "allow") for i in range(60)}
+
+
 def slow_repeats(words):
     runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     times = Counter(runs)

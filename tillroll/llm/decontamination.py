@@ -5,12 +5,13 @@ are partitioned by their number of shingles.  Each partition has its own sketch
 of an item's smallest shingle hashes (its minima) that a document may lack all shingles the
 threshold lets it lack and still holds one minimum.  So looking up document shingles among
 these few minima finds every leak, independent of the document's length, and the candidates
-are then verified on all shingles.
+are then verified on all shingles.  That holds for any order of the shingles, so those that
+fewest items share come first: a phrase that opens very many items makes no candidates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored
@@ -36,25 +37,32 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``item, item_id, shingles, minima``: an item's shingles and the smallest of them, by size partition.
+def item_shingles(items: DataFrame) -> DataFrame:
+    """``item, item_id, shingles``; ``item`` stands for the shingles, so it is never NULL and equal items share it."""
+    return (items.select("item_id", plain_words().alias("words"))
+            .select("item_id", F.sort_array(shingles(F.col("words"))).alias("shingles"))
+            .where(F.size("shingles") > 0)
+            .select(F.xxhash64("shingles").alias("item"), "item_id", "shingles"))
 
-    ``item`` stands for the shingles, so it is never NULL and equal items share it.
+
+def item_minima(sized: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """``item, shingle``: each item's sketch, as long as its size partition needs.
+
+    Shingles are ordered by the number of different items that hold them, then by hash.
     """
-    sized = (items.select("item_id", plain_words().alias("words"))
-             .select("item_id", F.sort_array(shingles(F.col("words"))).alias("shingles"))
-             .where(F.size("shingles") > 0)
-             .withColumn("item", F.xxhash64("shingles"))
-             .withColumn("partition", F.floor(F.log2(F.size("shingles")))))
+    held = (sized.dropDuplicates(["item"])
+            .select("item", F.floor(F.log2(F.size("shingles"))).alias("partition"), F.explode("shingles").alias("shingle")))
+    common = held.groupBy("shingle").agg(F.count("*").alias("items"))
     largest = F.pow(F.lit(2.0), F.col("partition") + 1) - 1
-    sketch = (F.floor(largest * (1 - containment) + 1e-9) + 1).cast("int")
-    return sized.select("item", "item_id", "shingles", F.slice("shingles", F.lit(1), sketch).alias("minima"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy("items", "shingle"))
+    return (held.join(common, "shingle").withColumn("place", place)
+            .where(F.col("place") <= F.floor(largest * (1 - containment) + 1e-9) + 1).select("item", "shingle"))
 
 
 def found_leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """``text_key, item_id, shared, containment`` of every text in ``docs`` that holds an item."""
-    sketches = stored(item_sketches(items, containment), "item_sketches")
-    minima = stored(sketches.select("item", F.explode("minima").alias("shingle")).distinct(), "item_minima")
+    sized = stored(item_shingles(items), "item_shingles")
+    minima = stored(item_minima(sized, containment), "item_minima")
     candidates = stored(
         docs.select(text_key().alias("text_key"), plain_words().alias("words"))
         .select("text_key", F.explode(shingles(F.col("words"))).alias("shingle"))
@@ -65,7 +73,7 @@ def found_leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAINM
              .select("text_key", plain_words().alias("words"))
              .select("text_key", shingles(F.col("words")).alias("held")))
     shared = F.size(F.array_intersect("shingles", "held"))
-    return (texts.join(candidates, "text_key").join(sketches.select("item", "item_id", "shingles"), "item")
+    return (texts.join(candidates, "text_key").join(sized, "item")
             .select("text_key", "item_id", shared.cast("long").alias("shared"),
                     (shared / F.size("shingles")).alias("containment"))
             .where(F.col("containment") >= containment - 1e-9))

@@ -48,8 +48,11 @@ class PieceScores:
 
     def __init__(self, model: bytes, counts: dict[int, int]):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        # The vocabulary scores a piece by its negative rank; frequency falls with the rank.
-        prior = np.array([1 / (2 - pieces.get_score(i)) for i in range(len(pieces))])
+        # The vocabulary scores a piece by its negative rank; frequency falls with the rank.  Bytes and
+        # control marks have no rank of their own and count as the rarest.
+        last = min(pieces.get_score(i) for i in range(len(pieces)))
+        ranked = [not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i)) for i in range(len(pieces))]
+        prior = np.array([1 / (2 - (pieces.get_score(i) if ranked[i] else last)) for i in range(len(pieces))])
         seen = np.array([counts.get(i, 0) for i in range(len(pieces))], dtype=float)
         weight = seen + PRIOR_TOKENS * prior / prior.sum()
         logs = np.log(weight / weight.sum())

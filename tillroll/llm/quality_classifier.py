@@ -11,7 +11,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import id_remainder, labelled_sample, per_text, stored
@@ -105,11 +105,18 @@ class AttentionModel:
 
 
 def fitting(labelled: DataFrame, most: int = TRAINING_BYTES) -> DataFrame:
-    """``labelled`` (with ``doc_id, text``), or whole documents drawn from it that have about ``most`` bytes together."""
-    size = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size <= most:
-        return labelled
-    return labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < int((1 << 30) * most / size))
+    """Whole documents drawn from ``labelled`` (``doc_id, text, quality``) that have at most ``most`` bytes together.
+
+    They are taken in an order by hash until the bytes are used up; the first of each label is taken in any case.
+    The labelled sample is bounded, so one task can sum up its lengths.
+    """
+    sized = labelled.select("doc_id", "quality", F.xxhash64("text", "doc_id").alias("draw"),
+                            F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    order = ("draw", "doc_id")
+    drawn = (sized.withColumn("used", F.sum("bytes").over(Window.orderBy(*order)))
+             .withColumn("place", F.row_number().over(Window.partitionBy("quality").orderBy(*order)))
+             .where((F.col("used") <= most) | (F.col("place") == 1)))
+    return labelled.join(drawn.select("draw").distinct(), F.xxhash64("text", "doc_id") == F.col("draw"), "left_semi")
 
 
 def train(labelled: DataFrame) -> AttentionModel | None:

@@ -2,9 +2,10 @@
 
 A fingerprint is cut into blocks.  If two differ in at most ``d`` bits, these touch at most
 ``d`` blocks, so the pair agrees in all others; fingerprints that agree in such a set of
-blocks meet in one bucket and are compared there.  Equal fingerprints are merged first, and a
-bucket reports links that connect its members rather than all its pairs, so that a large group
-of copies costs as many links as it has members.
+blocks meet in one bucket and are compared there.  A crowded bucket is split by the same rule,
+applied to a second set of blocks that cuts across the first.  Equal fingerprints are merged
+first, and a bucket reports links that connect its members rather than all its pairs, so that a
+large group of copies costs as many links as it has members.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from .components import components
 SHINGLE = 4
 MAX_DISTANCE = 4
 BITS = 64
+#: A bucket with more fingerprints is split over several tasks.
+CROWDED = 10_000
 _PIECE = 1 << 16
 
 
@@ -48,16 +51,17 @@ def fingerprints(text: Column, length: int = SHINGLE) -> Column:
     return per_text(lambda: lambda t: (simhash(t, length),), {"bits": "long"})(text)["bits"]
 
 
-def block_masks(rows: int, distance: int = MAX_DISTANCE) -> list[int]:
+def block_masks(rows: int, distance: int = MAX_DISTANCE, striped: bool = False) -> list[int]:
     """Bit masks of which any two fingerprints within ``distance`` agree in at least one.
 
-    More rows take more blocks, so that a mask keeps enough bits to spread them thinly.
+    More rows take more blocks, so that a mask keeps enough bits to spread them thinly.  A block is
+    a run of neighbouring bits, or with ``striped`` every so many-th bit.
     """
     blocks = distance + 1
     while BITS * (blocks - distance) // blocks < min(rows, 1 << 40).bit_length() and blocks < 3 * distance + 1:
         blocks += 1
-    cuts = [BITS * i // blocks for i in range(blocks + 1)]
-    parts = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    block_of = [bit % blocks if striped else bit * blocks // BITS for bit in range(BITS)]
+    parts = [sum(1 << bit for bit in range(BITS) if block_of[bit] == i) for i in range(blocks)]
     return [sum(chosen) for chosen in combinations(parts, blocks - distance)]
 
 
@@ -84,12 +88,28 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
+def buckets(distinct: DataFrame, rows: int, distance: int = MAX_DISTANCE) -> DataFrame:
+    """``mask, agreed, fingerprint``: fingerprints with equal ``mask`` and ``agreed`` are to be compared.
+
+    Any two within ``distance`` bits share a bucket.  In a crowded one they also agree in a striped
+    mask, so its members move to the narrower buckets of both masks together.
+    """
+    def masks(striped: bool) -> Column:
+        return F.array(*[F.lit(_signed(m)) for m in block_masks(rows, distance, striped)])
+
+    agreed = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    first = distinct.select("fingerprint", F.explode(masks(False)).alias("mask")).withColumn("agreed", agreed)
+    crowded = stored(first.groupBy("mask", "agreed").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED)
+                     .select("mask", "agreed"), "crowded_buckets")
+    split = (first.join(crowded, ["mask", "agreed"], "left_semi")
+             .select("fingerprint", F.explode(F.transform(masks(True), lambda m: m.bitwiseOR(F.col("mask")))).alias("mask"))
+             .withColumn("agreed", agreed))
+    return first.join(crowded, ["mask", "agreed"], "left_anti").unionByName(split).select("mask", "agreed", "fingerprint")
+
+
 def near_links(distinct: DataFrame, rows: int, distance: int = MAX_DISTANCE) -> DataFrame:
     """``a, b``: links between different fingerprints (column ``fingerprint``) within ``distance`` bits."""
-    keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("agreed"))
-                     for i, m in enumerate(block_masks(rows, distance))])
-    buckets = (distinct.select("fingerprint", F.inline(keys)).repartition("mask", "agreed")
-               .sortWithinPartitions("mask", "agreed"))
+    gathered = buckets(distinct, rows, distance).repartition("mask", "agreed").sortWithinPartitions("mask", "agreed")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.empty((3, 0), dtype=np.int64)
@@ -111,7 +131,7 @@ def near_links(distinct: DataFrame, rows: int, distance: int = MAX_DISTANCE) ->
         pairs = np.array(links, dtype=np.uint64).reshape(-1, 2).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return buckets.mapInArrow(compare, "a long, b long")
+    return gathered.mapInArrow(compare, "a long, b long")
 
 
 def duplicate_groups(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -140,7 +160,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest id, with its own columns."""
+    """One document of each group, the one with the smallest id, with its own columns, whatever their names.
+
+    NULL and empty texts form one group.  Of repeated ids one row stays; a group whose ids are all
+    NULL keeps one row too.  An empty table gives no rows.
+    """
     rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.monotonically_increasing_id().alias("row"),
                               fingerprints(F.col("text")).alias("fingerprint")), "simhash_docs")
     groups = stored(duplicate_groups(rows), "groups")

@@ -45,14 +45,17 @@ def predict_linear(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     return _sigmoid(x @ weights[:-1] + weights[-1])
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray, folds: int = FOLDS) -> list[np.ndarray]:
-    """One model per column of ``labels``; each sees ``x`` and the categories before it."""
-    models, fold = [], np.arange(len(x)) % folds
+def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> list[np.ndarray]:
+    """One model per column of ``labels``; each sees ``x`` and the categories before it.
+
+    Rows with equal ``fold`` are predicted by a model of the other rows.
+    """
+    models = []
     for i, y in enumerate(labels.T):
         models.append(fit_linear(x, y))
         if i + 1 < labels.shape[1]:
             unseen = np.zeros(len(x))
-            for k in range(min(folds, len(x))):
+            for k in np.unique(fold):
                 unseen[fold == k] = predict_linear(fit_linear(x[fold != k], y[fold != k]), x[fold == k])
             x = np.column_stack([x, unseen])
     return models
@@ -86,7 +89,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str] | No
     """Every document's ``doc_id`` and, per category, ``<category>_score`` and whether it is likely.
 
     Needs ``doc_id, text`` and labels ``doc_id, toxic, quality``.  NULL and empty texts hold no
-    words.  Without labels every score is 0.
+    words.  Without labels every score is 0.  Copies of a text share a fold, whatever their ids, so
+    that no earlier category is predicted for a text that its model has seen.
     """
     categories = CATEGORIES if categories is None else categories
     names = list(categories)
@@ -96,11 +100,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str] | No
     words = telling_words(sample, names) if sample.count() else []
     places = {word: i for i, word in enumerate(words)}
     present = per_text(lambda: lambda t: ([places[w] for w in places.keys() & plain_words(t)],), {"at": "array<long>"})
-    rows = sample.orderBy("doc_id").select(present(F.col("text"))["at"].alias("at"), *names).toPandas()
+    text = F.coalesce("text", F.lit(""))
+    rows = (sample.orderBy(F.xxhash64(text), "doc_id", *names)
+            .select(present(F.col("text"))["at"].alias("at"), F.pmod(F.xxhash64(text), F.lit(FOLDS)).alias("fold"), *names)
+            .toPandas())
     x = np.zeros((len(rows), len(words)))
     for row, at in zip(x, rows["at"]):
         row[np.asarray(at, dtype=int)] = 1
-    models = fit_chain(x, rows[names].to_numpy(float)) if words else []
+    models = fit_chain(x, rows[names].to_numpy(float), rows["fold"].to_numpy()) if words else []
 
     def predict(text: str | None) -> tuple:
         if not models:
