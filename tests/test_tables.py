@@ -1,6 +1,7 @@
 """Staged rewrites, partition upkeep, the benchmark query and format round trips."""
 
 import tempfile
+from datetime import datetime
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -73,6 +74,26 @@ def test_text_round_trip_keeps_blanks_and_nulls(spark):
     assert formats.same_rows(df, back)
 
 
+def test_rows_are_compared_without_shuffling_them(spark):
+    """Order does not matter; copies of a row, the places of NULLs and values within arrays do."""
+    schema = "a string, b string, c array<string>, t timestamp_ntz, x double"
+    at = datetime(2025, 1, 1, 0, 0, 0, 1)
+    rows = [("x", None, ["p", None], at, 0.5), ("x", None, ["p", None], at, 0.5), ("y", "z", [], None, None)]
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    assert formats.same_rows(frame(rows), frame(rows[::-1]).repartition(3))
+    for other in (rows[1:], [rows[0], rows[2], rows[2]], [*rows[:2], ("z", "y", [], None, None)],
+                  [rows[0], (None, "x", *rows[0][2:]), rows[2]], [rows[0], ("x", None, [None, "p"], at, 0.5), rows[2]],
+                  [rows[0], (*rows[0][:3], at.replace(microsecond=2), 0.5), rows[2]]):
+        assert not formats.same_rows(frame(rows), frame(other))
+    assert "hashpartitioning" not in plan_text(formats.rows_digest(frame(rows)))
+
+
+def test_converted_copies_are_equal(spark, tmp_path):
+    rows = spark.range(50).selectExpr("id % 7 AS a", "nullif(id % 3, 0) AS b", "concat('line ', id) AS line")
+    found = benchmark.convert_formats(spark, rows, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(f"parquet_{c}", 50, True) for c in ("gzip", "none", "snappy")]
+
+
 def test_only_changed_partitions_are_summarised_again(spark, tmp_path):
     folder, stats = f"{tmp_path}/rows", f"{tmp_path}/stats"
     read = lambda: spark.read.schema("v double, day bigint").parquet(folder)
