@@ -1,5 +1,8 @@
 """Predicted ratings against the mean, and recommendations against a full search."""
 
+from types import SimpleNamespace
+
+import numpy as np
 import pytest
 
 from tests.conftest import data_dir
@@ -47,3 +50,24 @@ def test_recommended_movies_have_the_highest_predictions(spark):
         best = sorted((r.prediction + mean for r in everything
                        if r.user_id == user and r.item >= 0 and (user, r.item) not in held), reverse=True)[:4]
         assert [r.prediction for r in sorted(got) if r.user_id == user] == pytest.approx(best, abs=1e-5)
+
+
+def test_only_movies_with_long_enough_factors_are_compared(spark, monkeypatch):
+    """Factors made up for the test: few of the 600 movies are long; user 0 has none, user 1 rated all but 5 movies."""
+    monkeypatch.setattr(recommendations, "BLOCK", 40)
+    draw = np.random.default_rng(3)
+    users, movies = draw.normal(size=(200, 3)), draw.normal(size=(600, 3)) / (1 + np.arange(600)[:, None] / 20)
+    users[0] = 0
+    factors = lambda rows: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id int, features array<float>")
+    model = SimpleNamespace(userFactors=factors(users), itemFactors=factors(movies))
+    held = {user: set(range(595)) if user == 1 else {user, 2 * user} for user in range(200)}
+    pairs = spark.createDataFrame([(u, m) for u in held for m in held[u]], "user_id int, item int")
+
+    blocks = recommendations.blocks_to_compare(*recommendations.factor_blocks(model, pairs, 2))
+    assert blocks.count() < 5 * 15 / 2
+    got = recommendations.recommend(model, 0.0, pairs, top=2).collect()
+    for user, seen in held.items():
+        best = sorted((float(users[user] @ movies[m]) for m in range(600) if m not in seen), reverse=True)[:2]
+        found = sorted(r for r in got if r.user_id == user)
+        assert [r.prediction for r in found] == pytest.approx(best, abs=1e-5)
+        assert len({r.movie_id for r in found} - seen) == len(best)

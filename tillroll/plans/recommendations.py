@@ -3,22 +3,31 @@
 The factors are fitted to ratings less their mean.  Movies that the catalogue does not list share
 one stand-in movie, and a user or movie without a training rating gets a single average one, so that
 the model covers every pair.
+
+A score is at most the product of the lengths of the user's and the movie's factors.  So the movies
+with the longest factors give each user a score to beat, and only blocks of movies whose length can
+reach it are compared with that user.  The movies found are those of a search through the whole catalogue.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.numbering import consecutive_ids
 from ..session import checkpoint_root, fresh_table_name
 from ..sources.tables import read_table
 
 #: Stands for all movies missing from the catalogue, and for the user whose only ratings are average.
 UNLISTED = -(1 << 31)
 TOP = 10
+#: Users and movies are compared in blocks of so many each.
+BLOCK = 2048
 
 
 def rated_pairs(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -46,20 +55,80 @@ def fit_ratings(train: DataFrame, users: DataFrame, items: DataFrame, rank: int
     return model, mean
 
 
-def recommend(model: ALSModel, mean: float, pairs: DataFrame, top: int = TOP) -> DataFrame:
-    """``user_id, rank, movie_id, prediction``: each user's ``top`` listed movies among those not in ``pairs``.
+def unrated_scores(users: pd.DataFrame, items: pd.DataFrame) -> np.ndarray:
+    """The score of each item (columns, by ascending ``item``) for each user (rows); minus infinity if ``rated``."""
+    scores = np.stack(users["features"]) @ np.stack(items["features"]).T
+    rows, rated = np.repeat(np.arange(len(users)), users["rated"].map(len)), np.concatenate(users["rated"].to_list())
+    known = items["item"].to_numpy()
+    columns = np.minimum(np.searchsorted(known, rated), len(known) - 1)
+    held = known[columns] == rated
+    scores[rows[held], columns[held]] = -np.inf
+    return scores
+
+
+def with_reach(users: DataFrame, longest: pd.DataFrame, top: int) -> DataFrame:
+    """Adds ``bound``, which each user's ``top`` best scores reach, and ``reach``, the length an item needs for that.
 
-    Whoever has rated n movies finds the best among their first n + ``top`` + 1, one of which may be the
-    stand-in.  Users are taken together by the power of two above n, so that heavy raters do not
-    lengthen the lists of all others.
+    The bound is the score of that rank among the ``longest`` items, less what rounding may change.
     """
-    counts = pairs.groupBy("user_id").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("power")).checkpoint()
-    powers = sorted(r.power for r in counts.select("power").distinct().collect())
-    lists = [model.recommendForUserSubset(counts.where(F.col("power") == p), 2 ** p + top + 1) for p in powers]
-    if not lists:
-        return pairs.sparkSession.createDataFrame([], "user_id int, rank int, movie_id int, prediction double")
-    candidates = (reduce(DataFrame.union, lists).select("user_id", F.inline("recommendations"))
-                  .where(F.col("item") != UNLISTED).join(pairs.select("user_id", "item"), ["user_id", "item"], "left_anti"))
+    longest = longest.sort_values("item")
+
+    def bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start:start + 1000]
+                length = np.linalg.norm(np.stack(part["features"]).astype(float), axis=1)
+                bound = np.full(len(part), -np.inf)
+                if len(longest) >= top:
+                    bound = np.partition(unrated_scores(part, longest), -top, axis=1)[:, -top].astype(float)
+                bound -= 1e-5 * length * longest["length"].max()
+                # All items score 0 for a user without length, so that none beats those found.
+                reach = np.where(np.isfinite(bound), np.inf, -np.inf)
+                np.divide(bound, length, out=reach, where=length > 0)
+                yield part.assign(bound=bound, reach=reach)
+
+    return users.mapInPandas(bounds, "user_id int, features array<float>, rated array<int>, bound double, reach double")
+
+
+def blocks_to_compare(users: DataFrame, items: DataFrame) -> DataFrame:
+    """``user_block, item_block``: each block of users with the longest items and all blocks that some of them need."""
+    reach = users.groupBy("user_block").agg(F.min("reach").alias("reach"))
+    length = items.groupBy("item_block").agg(F.max("length").alias("length"))
+    return (reach.join(length, (F.col("item_block") == 0) | (F.col("length") >= F.col("reach")))
+            .select("user_block", "item_block"))
+
+
+def factor_blocks(model: ALSModel, pairs: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
+    """Users by ascending reach and listed items by descending length, both numbered in blocks."""
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    items = (model.itemFactors.where(F.col("id") != UNLISTED)
+             .select(F.col("id").alias("item"), "features", length.alias("length"), (-length).alias("shortness")))
+    items = (consecutive_ids(items, ["shortness", "item"], id_col="place")
+             .select("item", "features", "length", F.floor(F.col("place") / BLOCK).alias("item_block")))
+    rated = pairs.groupBy("user_id").agg(F.collect_list("item").alias("rated"))
+    users = (model.userFactors.withColumnRenamed("id", "user_id").join(rated, "user_id")
+             .select("user_id", "features", "rated"))
+    users = with_reach(users, items.where("item_block = 0").toPandas(), top)
+    users = consecutive_ids(users, ["reach", "user_id"], id_col="place")
+    return users.withColumn("user_block", F.floor(F.col("place") / BLOCK)).drop("place"), items
+
+
+def recommend(model: ALSModel, mean: float, pairs: DataFrame, top: int = TOP) -> DataFrame:
+    """``user_id, rank, movie_id, prediction``: each user's ``top`` listed movies among those not in ``pairs``."""
+
+    def best_of_block(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        items = items.sort_values("item")
+        scores = unrated_scores(users, items)
+        row, column = np.nonzero((scores >= users["bound"].to_numpy()[:, None]) & (scores > -np.inf))
+        found = pd.DataFrame({"user_id": users["user_id"].to_numpy()[row], "item": items["item"].to_numpy()[column],
+                              "rating": scores[row, column]})
+        return found.sort_values(["rating", "item"], ascending=[False, True]).groupby("user_id").head(top)
+
+    users, items = factor_blocks(model, pairs, top)
+    compared, blocks = blocks_to_compare(users, items).checkpoint(), ["user_block", "item_block"]
+    candidates = (users.join(compared, "user_block").groupBy(*blocks)
+                  .cogroup(items.join(compared, "item_block").groupBy(*blocks))
+                  .applyInPandas(best_of_block, "user_id int, item int, rating float"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("rating"), "item")
     return (candidates.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
             .select("user_id", "rank", F.col("item").alias("movie_id"), _prediction("rating", mean)))
