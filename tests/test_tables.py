@@ -4,6 +4,7 @@ import tempfile
 from datetime import datetime
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_plans import plan_text
@@ -67,6 +68,26 @@ def test_self_join_published_check_value(spark):
     assert round(row.avg_d1, 5) == 3.32224
 
 
+def test_self_join_shuffles_each_key_once_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = benchmark.wide_columns(spark.range(1, 3001, 1, 5 * cores))
+    fast, slow = benchmark.self_join_avg(wide), benchmark.self_join_avg_pairs(wide).first()
+    assert plan_text(fast).count(f"Coalesce {cores}") == 1
+    assert fast.first().pairs == slow.pairs
+
+
+def test_benchmark_copies_hold_the_same_rows_and_no_text_lengths(spark, tmp_path):
+    wide = benchmark.wide_columns(spark.range(1, 40_001, 1, 1))
+    copies = benchmark.write_benchmark_copies(spark, wide, str(tmp_path))
+    digest = formats.rows_digest(wide).first()
+    assert {name: formats.rows_digest(copy).first() == digest for name, copy in copies.items()} == dict.fromkeys(
+        ("parquet_snappy", "parquet_none", "parquet_gzip", "text"), True)
+    size = {name: sum(f.stat().st_size for f in (tmp_path / name).glob("part-*")) for name in copies}
+    assert size["parquet_snappy"] < 0.7 * size["parquet_none"]
+    with pytest.raises(ValueError):
+        formats.write_parquet(wide, f"{tmp_path}/wrong", "none", delta=True)
+
+
 def test_text_round_trip_keeps_blanks_and_nulls(spark):
     df = spark.createDataFrame([(1, " a, \"b\" ", None), (2, "", "x")], "id bigint, s string, t string")
     path = formats.write_delimited(df, tempfile.mkdtemp(prefix="text-") + "/t")
